@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.functions import text
-from rosterline.operators import users
+from rosterline.functions.stamps import day_start, ntz_lit
+from rosterline.operators import analysis, audit, checks, freshness, runlog, users
 from rosterline.plans.runclock import run_clock
 from rosterline.sources.parquet import read_table
+from rosterline.tables.spec import specs_from_frame
 
 
 def person_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -104,3 +106,129 @@ def first_row_per_username(spark: SparkSession, base: str, run_ts: dt.datetime |
 def row_count(spark: SparkSession, base: str) -> DataFrame:
     """The number of staged rows, as one row (0 for an empty batch)."""
     return person_rows(spark, base).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- batch checks
+
+
+def staged_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Staged people rows with the scheduled username rule applied."""
+    return users.with_username(person_rows(spark, base))
+
+
+def filter_since_date(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Stored users created at or after ``as_of`` (default: midnight of the run day)."""
+    as_of = as_of or day_start(run_clock(spark))
+    return stored_users(spark, base).where(F.col("created_at") >= ntz_lit(as_of))
+
+
+def validate_imported_data(spark: SparkSession, base: str, as_of: dt.date | None = None,
+                           fail: bool = False) -> DataFrame:
+    """``has_data`` is 1 when a stored user was created on or after ``as_of``.
+
+    With ``fail`` the job raises when it is 0; loads call it that way.
+    """
+    as_of = as_of or run_clock(spark).date()
+    return freshness.has_data(stored_users(spark, base), as_of, fail=fail)
+
+
+def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    """Staged rows with NULL in a required users column."""
+    return checks.check_not_null(staged_batch(spark, base))
+
+
+def check_max_length(spark: SparkSession, base: str) -> DataFrame:
+    """Staged values longer than the users table allows."""
+    return checks.check_max_length(staged_batch(spark, base))
+
+
+def check_unique(spark: SparkSession, base: str) -> DataFrame:
+    """Username and email values repeated within the staged batch."""
+    return checks.check_unique(staged_batch(spark, base))
+
+
+def check_unique_against_stored(spark: SparkSession, base: str) -> DataFrame:
+    """Staged rows whose username or email a stored user already holds."""
+    return checks.check_unique_against_stored(staged_batch(spark, base), stored_users(spark, base))
+
+
+def quarantine_invalid_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Every staged row marked valid or invalid, naming each broken rule."""
+    return checks.quarantine_invalid_rows(staged_batch(spark, base), stored_users(spark, base))
+
+
+def reject_reasons_by_drop(spark: SparkSession, base: str) -> DataFrame:
+    """Per drop and rule, the staged rows that would be quarantined."""
+    annotated = checks.annotate_rules(staged_batch(spark, base), stored_users(spark, base))
+    return checks.reject_reasons_by_drop(annotated)
+
+
+def quality_report(spark: SparkSession, base: str, run_ts: dt.datetime | None = None,
+                   as_of: dt.date | None = None, target: str | None = None) -> DataFrame:
+    """One audit row per load check of the staged batch; appended to ``target`` if given."""
+    run_ts = run_clock(spark, run_ts)
+    as_of = day_start(as_of or run_ts.date())
+    stored = stored_users(spark, base)
+    report = checks.quality_report(checks.annotate_rules(staged_batch(spark, base), stored), stored, as_of, run_ts)
+    if target:
+        audit.append_rows(spark, report, target)
+    return report
+
+
+def spec_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Stored users checked against the declared rules of the users table."""
+    specs = specs_from_frame(read_table(spark, base, "table_specs"))
+    return checks.spec_validation(stored_users(spark, base), specs["users"])
+
+
+# ---------------------------------------------------------------- analysis
+
+
+def username_collision_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Usernames that different staged people would share."""
+    return analysis.username_collision_groups(staged_batch(spark, base))
+
+
+def username_rule_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Name pairs on which the two username rules disagree."""
+    return analysis.username_rule_diff(person_rows(spark, base))
+
+
+def email_conflicts_with_stored(spark: SparkSession, base: str) -> DataFrame:
+    """Staged emails held by a stored user under another username."""
+    return analysis.email_conflicts_with_stored(staged_batch(spark, base), stored_users(spark, base))
+
+
+def unfolded_letters(spark: SparkSession, base: str) -> DataFrame:
+    """Non-ASCII characters the scheduled rule leaves in usernames."""
+    return analysis.unfolded_letters(staged_batch(spark, base))
+
+
+def whitespace_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Staged names whose white space changes usernames, by kind."""
+    return analysis.whitespace_anomalies(person_rows(spark, base))
+
+
+def approx_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Per drop, estimated distinct usernames and emails."""
+    return analysis.approx_distinct_keys(staged_batch(spark, base))
+
+
+def redelivered_drops(spark: SparkSession, base: str) -> DataFrame:
+    """Drops that arrived more than once."""
+    return analysis.redelivered_drops(person_rows(spark, base))
+
+
+def case_only_key_clashes(spark: SparkSession, base: str) -> DataFrame:
+    """Usernames and emails that differ only in letter case."""
+    return analysis.case_only_key_clashes(staged_batch(spark, base), stored_users(spark, base))
+
+
+def task_run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Run-log totals per job and step."""
+    return runlog.task_run_summary(read_table(spark, base, "etl_runs"))
+
+
+def latest_task_status(spark: SparkSession, base: str) -> DataFrame:
+    """The last attempt per job, step and scheduled day."""
+    return runlog.latest_task_status(read_table(spark, base, "etl_runs"))
