@@ -17,6 +17,8 @@ from rosterline.functions import text
 from rosterline.functions.stamps import day_start, ntz_lit
 from rosterline.operators import analysis, audit, checks, freshness, runlog, users
 from rosterline.plans.runclock import run_clock
+from rosterline.session import new_work_dir
+from rosterline.sources import landing
 from rosterline.sources.parquet import read_table
 from rosterline.tables.spec import specs_from_frame
 
@@ -232,3 +234,50 @@ def task_run_summary(spark: SparkSession, base: str) -> DataFrame:
 def latest_task_status(spark: SparkSession, base: str) -> DataFrame:
     """The last attempt per job, step and scheduled day."""
     return runlog.latest_task_status(read_table(spark, base, "etl_runs"))
+
+
+# ---------------------------------------------------------------- landing area
+
+
+def landing_files(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "drop_files")
+
+
+def check_data_availability(spark: SparkSession, base: str) -> DataFrame:
+    """The landing area's input files; fails when there are none."""
+    return landing.check_data_availability(landing_files(spark, base), fail=True)
+
+
+def csv_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Every record of every landed drop, as text columns bound by header name."""
+    return landing.csv_scan(landing.landing_area(landing_files(spark, base)))
+
+
+def csv_scan_bad_records(spark: SparkSession, base: str, side_output: str | None = None) -> DataFrame:
+    """Records whose field count differs from their header's, written to a side output.
+
+    The report is written to ``side_output`` (default: a new folder under the
+    shared checkpoint folder) and returned as read back from there.
+    """
+    target = side_output or new_work_dir(spark, "csv-bad-records")
+    landing.csv_scan_bad_records(landing.landing_area(landing_files(spark, base))).write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
+def csv_header_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per landed drop: its header, missing required and unknown columns."""
+    return landing.csv_header_drift(landing.landing_area(landing_files(spark, base)))
+
+
+def duplicate_drop_content(spark: SparkSession, base: str) -> DataFrame:
+    """Landed drops that are byte-identical copies under different names."""
+    return landing.duplicate_drop_content(landing.landing_area(landing_files(spark, base)))
+
+
+def archive_processed_input(spark: SparkSession, base: str, run_ts: dt.datetime | None = None,
+                            archive_root: str | None = None) -> DataFrame:
+    """Copy every landed file to the archive with a checksum; returns the manifest."""
+    from rosterline.plans.loads import archive_inputs
+
+    target = archive_root or new_work_dir(spark, "archive")
+    return archive_inputs(spark, landing.landing_area(landing_files(spark, base)), run_clock(spark, run_ts), target)
