@@ -134,3 +134,20 @@ def trimmed_length(c: Column | str) -> Column:
     rejected, so they never count against the limit.
     """
     return F.char_length(F.rtrim(_col(c)))
+
+
+# The same rules as DuckDB SQL expressions over columns first_name and
+# last_name, for checking results with an independent engine. DuckDB's \s
+# leaves out vertical tab, so it is listed.
+MAKE_USERNAME_SQL = (
+    "regexp_replace(concat_ws('_', "
+    f"lower(translate(first_name, '{FOLD_FROM_24}', '{FOLD_TO_24}')), "
+    f"lower(translate(last_name, '{FOLD_FROM_24}', '{FOLD_TO_24}'))), "
+    "'[\\s\\x0b]+', '_', 'g')"
+)
+MAKE_USERNAME_LOWER_FIRST_SQL = (
+    "CASE WHEN first_name IS NULL OR last_name IS NULL THEN NULL ELSE regexp_replace("
+    f"translate(lower(first_name), '{FOLD_FROM_15}', '{FOLD_TO_15}') || '_' || "
+    f"translate(lower(last_name), '{FOLD_FROM_15}', '{FOLD_TO_15}'), "
+    "'[\\s\\x0b\\x1c-\\x1f\\x85\\p{Z}]+', '_', 'g') END"
+)

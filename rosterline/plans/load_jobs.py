@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterline.functions.text import MAKE_USERNAME_SQL
 from rosterline.operators import merge
 from rosterline.operators.ids import assign_ids
 from rosterline.operators.users import first_row_per_username, transform_users, with_username
@@ -168,3 +169,29 @@ def apply_defaults_job(spark: SparkSession, base: str, run_ts: dt.datetime | Non
     run_ts = run_clock(spark, run_ts)
     batch = staged_rows(spark, base).select("first_name", "last_name", "email", "username")
     return merge.apply_defaults(batch, run_ts)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs above return where no run time enters the
+# result, over views named like the tables.
+
+ASSIGN_IDS_SQL = f"""
+SELECT (SELECT coalesce(max(id), 0) FROM stored_users)
+       + row_number() OVER (ORDER BY username NULLS LAST, email NULLS LAST, first_name NULLS LAST,
+                            last_name NULLS LAST) AS id,
+       username, email, first_name, last_name
+FROM (SELECT *, {MAKE_USERNAME_SQL} AS username FROM person_rows)
+"""
+
+UPDATE_EMAIL_CLASHES_SQL = """
+WITH latest AS (
+  SELECT username,
+         arg_max(email, (requested_at, update_id)) FILTER (WHERE email IS NOT NULL) AS email
+  FROM profile_updates WHERE username IS NOT NULL GROUP BY username),
+after AS (
+  SELECT s.id, s.username, coalesce(l.email, s.email) AS email, s.email AS old_email
+  FROM stored_users s LEFT JOIN latest l ON s.username = l.username),
+holders AS (SELECT email, count(*) AS holders FROM after WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)
+SELECT a.id, a.username, a.email, a.email IS DISTINCT FROM a.old_email AS changed, h.holders
+FROM after a JOIN holders h ON a.email = h.email
+"""

@@ -281,3 +281,175 @@ def archive_processed_input(spark: SparkSession, base: str, run_ts: dt.datetime
 
     target = archive_root or new_work_dir(spark, "archive")
     return archive_inputs(spark, landing.landing_area(landing_files(spark, base)), run_clock(spark, run_ts), target)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs above return, over views named like the
+# tables. Used to check the Spark plans against an independent engine.
+
+_U = text.MAKE_USERNAME_SQL
+_B = f"(SELECT *, {_U} AS username FROM person_rows)"
+
+SELECT_USER_COLUMNS_SQL = "SELECT first_name, last_name, email FROM person_rows"
+
+JOIN_NAME_PARTS_SQL = "SELECT first_name, last_name, concat_ws('_', first_name, last_name) AS joined FROM person_rows"
+
+MAKE_USERNAME_SQL = f"SELECT first_name, last_name, {_U} AS username FROM person_rows"
+
+MAKE_USERNAME_LOWER_FIRST_SQL = (
+    f"SELECT first_name, last_name, {text.MAKE_USERNAME_LOWER_FIRST_SQL} AS username FROM person_rows"
+)
+
+FOLD_ACCENTS_SQL = (
+    f"SELECT doc_id, lower(translate(text, '{text.FOLD_FROM_24}', '{text.FOLD_TO_24}')) AS folded FROM documents"
+)
+
+FOLD_ACCENTS_LOWER_FIRST_SQL = (
+    f"SELECT doc_id, translate(lower(text), '{text.FOLD_FROM_15}', '{text.FOLD_TO_15}') AS folded FROM documents"
+)
+
+LOWERCASE_SQL = "SELECT doc_id, lower(text) AS lowered FROM documents"
+
+COLLAPSE_WHITESPACE_SQL = "SELECT doc_id, regexp_replace(text, '[ \\t\\n\\x0b\\f\\r]+', '_', 'g') AS collapsed FROM documents"
+
+ROW_COUNT_SQL = "SELECT count(*) AS rows FROM person_rows"
+
+CHECK_NOT_NULL_SQL = f"""
+SELECT drop_name, line_no, landed_at, 'username' AS column_name FROM {_B} WHERE username IS NULL
+UNION ALL
+SELECT drop_name, line_no, landed_at, 'email' AS column_name FROM {_B} WHERE email IS NULL
+"""
+
+CHECK_MAX_LENGTH_SQL = "\nUNION ALL\n".join(
+    f"SELECT drop_name, line_no, landed_at, '{c}' AS column_name, CAST(length(rtrim({c}, ' ')) AS INTEGER) AS length "
+    f"FROM {_B} WHERE length(rtrim({c}, ' ')) > {n}"
+    for c, n in [("username", 50), ("email", 100), ("first_name", 50), ("last_name", 50)]
+)
+
+CHECK_UNIQUE_SQL = f"""
+SELECT 'username' AS column_name, username AS value, count(*) AS occurrences FROM {_B}
+WHERE username IS NOT NULL GROUP BY username HAVING count(*) > 1
+UNION ALL
+SELECT 'email', email, count(*) FROM {_B} WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+"""
+
+CHECK_UNIQUE_AGAINST_STORED_SQL = f"""
+SELECT b.drop_name, b.line_no, b.landed_at, 'username' AS column_name, b.username AS value, s.id AS stored_id
+FROM {_B} b JOIN stored_users s ON b.username = s.username
+UNION ALL
+SELECT b.drop_name, b.line_no, b.landed_at, 'email', b.email, s.id
+FROM {_B} b JOIN stored_users s ON b.email = s.email
+"""
+
+_FLAGGED = f"""
+(SELECT b.*,
+   b.username IS NOT NULL AND count(*) OVER (PARTITION BY b.username) > 1 AS u_rep,
+   b.email IS NOT NULL AND count(*) OVER (PARTITION BY b.email) > 1 AS e_rep,
+   EXISTS (SELECT 1 FROM stored_users s WHERE s.username = b.username) AS u_taken,
+   EXISTS (SELECT 1 FROM stored_users s WHERE s.email = b.email) AS e_taken
+ FROM {_B} b)
+"""
+
+_REASONS = """list_filter([
+   CASE WHEN email IS NULL THEN 'email_null' END,
+   CASE WHEN e_rep THEN 'email_repeated' END,
+   CASE WHEN e_taken THEN 'email_taken' END,
+   CASE WHEN length(rtrim(email, ' ')) > 100 THEN 'email_too_long' END,
+   CASE WHEN length(rtrim(first_name, ' ')) > 50 THEN 'first_name_too_long' END,
+   CASE WHEN length(rtrim(last_name, ' ')) > 50 THEN 'last_name_too_long' END,
+   CASE WHEN username IS NULL THEN 'username_null' END,
+   CASE WHEN u_rep THEN 'username_repeated' END,
+   CASE WHEN u_taken THEN 'username_taken' END,
+   CASE WHEN length(rtrim(username, ' ')) > 50 THEN 'username_too_long' END
+ ], lambda x: x IS NOT NULL)"""
+
+QUARANTINE_INVALID_ROWS_SQL = f"""
+SELECT drop_name, line_no, landed_at, username, email, reasons, len(reasons) = 0 AS valid
+FROM (SELECT *, {_REASONS} AS reasons FROM {_FLAGGED})
+"""
+
+REJECT_REASONS_BY_DROP_SQL = f"""
+SELECT drop_name, rule, count(*) AS rows
+FROM (SELECT drop_name, unnest({_REASONS}) AS rule FROM {_FLAGGED})
+GROUP BY drop_name, rule
+"""
+
+USERNAME_COLLISION_GROUPS_SQL = f"""
+SELECT username, count(DISTINCT (first_name, last_name, email)) AS people, count(*) AS rows
+FROM {_B} GROUP BY username HAVING count(DISTINCT (first_name, last_name, email)) >= 2
+"""
+
+USERNAME_RULE_DIFF_SQL = f"""
+SELECT first_name, last_name, {_U} AS username, {text.MAKE_USERNAME_LOWER_FIRST_SQL} AS username_lower_first,
+       count(*) AS rows
+FROM person_rows GROUP BY first_name, last_name
+HAVING {_U} IS DISTINCT FROM {text.MAKE_USERNAME_LOWER_FIRST_SQL}
+"""
+
+EMAIL_CONFLICTS_WITH_STORED_SQL = f"""
+SELECT b.email, b.username, s.id AS stored_id, s.username AS stored_username, count(*) AS rows
+FROM {_B} b JOIN stored_users s ON b.email = s.email
+WHERE b.username IS DISTINCT FROM s.username
+GROUP BY b.email, b.username, s.id, s.username
+"""
+
+UNFOLDED_LETTERS_SQL = f"""
+SELECT letter, unicode(letter) AS code_point, count(*) AS rows
+FROM (SELECT unnest(list_distinct(regexp_extract_all(username, '[^\\x00-\\x7f]'))) AS letter FROM {_B})
+GROUP BY letter
+"""
+
+REDELIVERED_DROPS_SQL = """
+WITH d AS (SELECT drop_name, landed_at, count(*) AS n FROM person_rows GROUP BY drop_name, landed_at)
+SELECT drop_name, count(*) AS deliveries, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       arg_min(n, landed_at) AS rows_first, sum(n) - arg_min(n, landed_at) AS rows_later
+FROM d GROUP BY drop_name HAVING count(*) >= 2
+"""
+
+CASE_ONLY_KEY_CLASHES_SQL = f"""
+WITH kv AS (
+  SELECT 'username' AS column_name, username AS value, 1 AS b, 0 AS s FROM {_B}
+  UNION ALL SELECT 'email', email, 1, 0 FROM person_rows
+  UNION ALL SELECT 'username', username, 0, 1 FROM stored_users
+  UNION ALL SELECT 'email', email, 0, 1 FROM stored_users
+)
+SELECT column_name, lower(value) AS folded, list_sort(list(DISTINCT value)) AS variants,
+       sum(b) AS batch_rows, sum(s) AS stored_rows
+FROM kv WHERE value IS NOT NULL GROUP BY column_name, lower(value)
+HAVING count(DISTINCT value) >= 2
+"""
+
+TASK_RUN_SUMMARY_SQL = """
+SELECT dag_id, task_id, count(*) AS runs,
+       count_if(lower(trim(status)) = 'success') AS succeeded,
+       count_if(lower(trim(status)) = 'failed') AS failed,
+       sum(records_processed) AS records,
+       CAST(sum(execution_time_seconds) AS DECIMAL(30,6)) AS total_seconds,
+       max(execution_time_seconds) AS max_seconds,
+       max(execution_date) AS last_execution_date
+FROM etl_runs GROUP BY dag_id, task_id
+"""
+
+LATEST_TASK_STATUS_SQL = """
+SELECT dag_id, task_id, execution_date, id, status, records_processed, error_message
+FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, task_id, execution_date
+                                   ORDER BY created_at DESC NULLS LAST, id DESC) AS rn FROM etl_runs)
+WHERE rn = 1
+"""
+
+CHECK_DATA_AVAILABILITY_SQL = """
+SELECT file_name AS path, strlen(content) AS length, modified_at AS modification_time
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC) AS rn
+      FROM drop_files WHERE lower(file_name) LIKE '%.csv')
+WHERE rn = 1
+"""
+
+DUPLICATE_DROP_CONTENT_SQL = """
+WITH area AS (
+  SELECT file_name, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC) AS rn
+    FROM drop_files WHERE lower(file_name) LIKE '%.csv') WHERE rn = 1)
+SELECT sha256(content) AS sha256, list_sort(list(file_name)) AS file_names, count(*) AS copies
+FROM area GROUP BY sha256(content) HAVING count(*) >= 2
+"""
+
