@@ -195,3 +195,87 @@ holders AS (SELECT email, count(*) AS holders FROM after WHERE email IS NOT NULL
 SELECT a.id, a.username, a.email, a.email IS DISTINCT FROM a.old_email AS changed, h.holders
 FROM after a JOIN holders h ON a.email = h.email
 """
+
+
+# ---------------------------------------------------------------- local loads
+
+
+def local_user_load(spark: SparkSession, base: str, run_ts: dt.datetime | None = None,
+                    work_dir: str | None = None, show: bool = True) -> DataFrame:
+    """Local variant: all landed records, transformed, previewed and appended unchecked.
+
+    The preview and the append use the same ``run_ts``. users_transformed is
+    created by the first append and has no keys or limits.
+    """
+    from rosterline.operators.users import preview_rows
+    from rosterline.sources import landing
+
+    run_ts = run_clock(spark, run_ts)
+    work = _work(spark, work_dir, "local-user-load")
+    records = landing.csv_scan(landing.landing_area(read_table(spark, base, "drop_files")))
+    rows = transform_users(records, run_ts).checkpoint(eager=True)
+    preview_rows(rows, 20, show=show)
+    table = VersionedTable(spark, f"{work}/users_transformed")
+    table.append(rows, operation="local load")
+    return table.read()
+
+
+def lower_first_user_load(spark: SparkSession, base: str, run_ts: dt.datetime | None = None,
+                          work_dir: str | None = None) -> DataFrame:
+    """All landed records with lower-first usernames, inserted in one commit, read back.
+
+    Rows are written in parallel to a fresh folder and published with one
+    commit, so either all rows are in users_transformed or none are; errors
+    raise.
+    """
+    from rosterline.functions.text import make_username_lower_first
+    from rosterline.sources import landing
+
+    run_ts = run_clock(spark, run_ts)
+    work = _work(spark, work_dir, "lower-first-load")
+    records = landing.csv_scan(landing.landing_area(read_table(spark, base, "drop_files")))
+    rows = transform_users(records, run_ts, rule=make_username_lower_first)
+    table = VersionedTable(spark, f"{work}/users_transformed")
+    table.append(rows, operation="lower-first load")
+    return table.read()
+
+
+def jdbc_write(spark: SparkSession, base: str, run_ts: dt.datetime | None = None, url: str | None = None,
+               table: str | None = None, mode: str = "append") -> DataFrame:
+    """Write transformed staged rows to a database table by column name; read it back.
+
+    The URL comes from the argument or ``rosterline.jdbc.url``; without
+    either, an in-memory Derby database private to this JVM is used.
+    """
+    import uuid
+
+    from rosterline.sources import jdbc
+
+    run_ts = run_clock(spark, run_ts)
+    url = url or spark.conf.get(jdbc.JDBC_URL_CONF, None) or "jdbc:derby:memory:rosterline;create=true"
+    table = table or f"USERS_TRANSFORMED_{uuid.uuid4().hex[:8].upper()}"
+    rows = transform_users(read_table(spark, base, "person_rows"), run_ts)
+    jdbc.write_table(rows, url, table, mode=mode)
+    return jdbc.read_table(spark, url, table)
+
+
+# ---------------------------------------------------------------- set-up
+
+
+def init_target_tables(spark: SparkSession, base: str, database: str | None = None,
+                       location: str | None = None) -> DataFrame:
+    """Create the declared target tables when absent; describe their columns.
+
+    Specs come from ``<base>/table_specs.parquet``. The database is created at
+    ``location`` (default: a new folder under the shared checkpoint folder).
+    """
+    import uuid
+
+    from rosterline.tables import catalog
+    from rosterline.tables.spec import specs_from_frame
+
+    specs = specs_from_frame(read_table(spark, base, "table_specs"))
+    database = database or f"rosterline_{uuid.uuid4().hex[:8]}"
+    catalog.ensure_database(spark, database, location or new_work_dir(spark, database))
+    catalog.ensure_tables(spark, specs, database)
+    return catalog.describe_columns(spark, specs, database)
