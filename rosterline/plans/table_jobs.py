@@ -453,3 +453,22 @@ SELECT sha256(content) AS sha256, list_sort(list(file_name)) AS file_names, coun
 FROM area GROUP BY sha256(content) HAVING count(*) >= 2
 """
 
+
+
+# ---------------------------------------------------------------- keys across rows
+
+
+def suffix_colliding_usernames(spark: SparkSession, base: str) -> DataFrame:
+    """Staged usernames made unique against stored users and each other by numeric suffixes."""
+    from rosterline.operators import suffix
+
+    rows = person_rows(spark, base).withColumn("base", text.make_username("first_name", "last_name"))
+    order = ["email", "first_name", "last_name", "drop_name", "line_no", "landed_at"]
+    return suffix.suffix_colliding_usernames(rows, stored_users(spark, base), order, ["drop_name", "line_no", "landed_at"])
+
+
+def identity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Staged rows grouped through shared emails or usernames, transitively."""
+    from rosterline.operators import clusters
+
+    return clusters.identity_clusters(staged_batch(spark, base))
