@@ -89,16 +89,18 @@ def whitespace_anomalies(people: DataFrame, columns=("first_name", "last_name"))
     return found.groupBy("column_name", "kind").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def approx_distinct_keys(batch: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per drop: exact rows and HyperLogLog++ estimates of distinct usernames and emails.
+def approx_distinct_keys(batch: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per drop: exact rows and HyperLogLog estimates of distinct usernames and emails.
 
-    The sketches merge map-side in fixed memory, so the cost does not grow with
-    the number of distinct values. ``rsd`` is the relative standard deviation.
+    Each group keeps one compact sketch (Apache DataSketches HLL with 2^lg_k
+    buckets, about 1.04 / sqrt(2^lg_k) relative error: 0.4% at the default),
+    merged map-side, so memory and shuffle do not grow with the number of
+    distinct values. Small groups are counted exactly by the sketch.
     """
     return batch.groupBy("drop_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("username", rsd).cast("double").alias("usernames"),
-        F.approx_count_distinct("email", rsd).cast("double").alias("emails"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("username", lg_k)).cast("double").alias("usernames"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("email", lg_k)).cast("double").alias("emails"),
     )
 
 
@@ -129,29 +131,26 @@ def redelivered_drops(people: DataFrame) -> DataFrame:
 def case_only_key_clashes(batch: DataFrame, stored: DataFrame, keys=("username", "email")) -> DataFrame:
     """Key values that differ only in letter case, across batch and stored rows.
 
-    Values are counted per exact value first, then grouped by their
-    lower-cased form; a group with two or more exact variants is a clash.
+    Batch and stored key values are tagged, unioned and grouped once by their
+    lower-cased form. ``collect_set`` combines map-side, so a folded value on a
+    large share of rows contributes only its distinct variants to the shuffle.
     """
 
-    def tagged(df: DataFrame, source: str) -> DataFrame:
+    def tagged(df: DataFrame, batch_flag: int) -> DataFrame:
         kv = df.select(
             F.explode(F.array(*[F.struct(F.lit(k).alias("column_name"), F.col(k).alias("value")) for k in keys])).alias("kv")
         ).select("kv.*")
-        return (
-            kv.where(F.col("value").isNotNull())
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias(source))
+        return kv.where(F.col("value").isNotNull()).select(
+            "column_name", "value", F.lit(batch_flag).alias("b"), F.lit(1 - batch_flag).alias("s")
         )
 
-    b = tagged(batch, "batch_rows")
-    s = tagged(stored, "stored_rows")
-    exact = b.join(s, ["column_name", "value"], "full").fillna(0, subset=["batch_rows", "stored_rows"])
+    both = tagged(batch, 1).unionByName(tagged(stored, 0))
     return (
-        exact.groupBy("column_name", F.lower("value").alias("folded"))
+        both.groupBy("column_name", F.lower("value").alias("folded"))
         .agg(
-            F.sort_array(F.collect_list("value")).alias("variants"),
-            F.sum("batch_rows").alias("batch_rows"),
-            F.sum("stored_rows").alias("stored_rows"),
+            F.array_sort(F.collect_set("value")).alias("variants"),
+            F.sum("b").cast("bigint").alias("batch_rows"),
+            F.sum("s").cast("bigint").alias("stored_rows"),
         )
         .where(F.size("variants") >= 2)
     )

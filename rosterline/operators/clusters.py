@@ -6,12 +6,13 @@ each row joins its email key and its username key, so edges are the distinct
 (email, username) pairs and a key held by many rows (a placeholder email) is
 one node, not a clique.
 
-Components come from min-label propagation: every key starts with the
-smallest row that carries it, and each round a key takes the smallest label
-across its edges. Labels only decrease, so the first round that changes
-nothing ends it. Each round is two joins and one map-side-combined ``min``,
-checkpointed to cut the lineage; the number of rounds follows the longest
-chain of links, not the data size.
+Components come from label propagation with pointer jumping: every key
+starts labelled by itself; each round a key takes the smallest label across
+its edges, then its label's label. Labels only decrease and always name a key
+of the same component, so the first round that changes nothing leaves every
+key labelled by its component's smallest key. Each round is a few joins and
+one map-side-combined ``min``, checkpointed to cut the lineage. The cluster's
+representative is then the smallest member row per component label.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.operators.materialize import materialize
+
 ROW_KEY = ["drop_name", "line_no", "landed_at"]
 
 
@@ -32,29 +35,38 @@ def _keys(rows: DataFrame) -> DataFrame:
 
 
 def component_labels(keyed: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Per key (``ek`` or ``uk`` values): the smallest row struct in its component."""
-    per_key = keyed.select(F.col("ek").alias("key"), "m").unionByName(keyed.select(F.col("uk").alias("key"), "m"))
-    labels = per_key.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("m").alias("lab")).checkpoint(eager=True)
-    edges = (
+    """Per key (``ek`` or ``uk`` values): the smallest key of its component.
+
+    Each round hooks every key to the smallest label across its edges and then
+    jumps each label to its own label, which halves the remaining chains, so
+    the number of rounds grows with the logarithm of the longest chain.
+    """
+    edges = materialize(
         keyed.where(F.col("ek").isNotNull() & F.col("uk").isNotNull())
         .select(F.col("ek").alias("a"), F.col("uk").alias("b"))
         .distinct()
-        .checkpoint(eager=True)
     )
+    keys = keyed.select(F.col("ek").alias("key")).unionByName(keyed.select(F.col("uk").alias("key")))
+    labels = materialize(keys.where(F.col("key").isNotNull()).distinct().withColumn("lab", F.col("key")))
     for _ in range(max_rounds):
         la = labels.select(F.col("key").alias("a"), F.col("lab").alias("la"))
         lb = labels.select(F.col("key").alias("b"), F.col("lab").alias("lb"))
-        both = edges.join(la, "a").join(lb, "b").select("a", "b", F.least("la", "lb").alias("lab"))
-        offers = both.select(F.col("a").alias("key"), "lab").unionByName(both.select(F.col("b").alias("key"), "lab"))
-        new = labels.unionByName(offers).groupBy("key").agg(F.min("lab").alias("lab")).checkpoint(eager=True)
-        changed = (
-            new.join(labels.select("key", F.col("lab").alias("old")), "key")
-            .where(F.col("lab") < F.col("old"))
-            .limit(1)
-            .count()
+        both = edges.join(la, "a").join(lb, "b")
+        offers = both.select(F.col("a").alias("key"), F.col("lb").alias("lab")).unionByName(
+            both.select(F.col("b").alias("key"), F.col("la").alias("lab"))
         )
-        labels = new
-        if not changed:
+        hooked = labels.unionByName(offers).groupBy("key").agg(F.min("lab").alias("lab"))
+        parent = hooked.select(F.col("key").alias("lab"), F.col("lab").alias("grand"))
+        jumped = hooked.join(parent, "lab", "left").select(
+            "key", F.least(F.col("lab"), F.coalesce(F.col("grand"), F.col("lab"))).alias("lab")
+        )
+        new = materialize(
+            jumped.join(labels.select("key", F.col("lab").alias("old")), "key").withColumn(
+                "moved", F.col("lab") < F.col("old")
+            )
+        )
+        labels = new.select("key", "lab")
+        if new.where(F.col("moved")).isEmpty():
             return labels
     raise RuntimeError("identity clusters did not settle")
 
@@ -65,15 +77,19 @@ def identity_clusters(rows: DataFrame) -> DataFrame:
     ``rows`` needs ``drop_name``, ``line_no``, ``landed_at``, ``email`` and
     ``username``. A row without keys is a cluster of one, even when repeated.
     """
-    keyed = _keys(rows).checkpoint(eager=True)
+    keyed = materialize(_keys(rows))
     labels = component_labels(keyed)
-    with_rep = (
+    with_comp = (
         keyed.join(labels.select(F.col("key").alias("ek"), F.col("lab").alias("le")), "ek", "left")
         .join(labels.select(F.col("key").alias("uk"), F.col("lab").alias("lu")), "uk", "left")
-        .withColumn("rep", F.coalesce("le", "lu"))
+        .withColumn("comp", F.coalesce("le", "lu"))
+    )
+    per_comp = (
+        with_comp.where(F.col("comp").isNotNull())
+        .groupBy("comp")
+        .agg(F.min("m").alias("rep"), F.count(F.lit(1)).alias("cluster_rows"))
     )
-    sizes = with_rep.where(F.col("rep").isNotNull()).groupBy("rep").agg(F.count(F.lit(1)).alias("cluster_rows"))
-    out = with_rep.join(sizes, "rep", "left").select(
+    out = with_comp.join(per_comp, "comp", "left").select(
         *ROW_KEY,
         F.coalesce(F.col("rep"), F.col("m")).alias("r"),
         F.coalesce(F.col("cluster_rows"), F.lit(1)).cast("bigint").alias("cluster_rows"),

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.operators.materialize import materialize
+
 _POS_BITS = 33
 
 
@@ -39,7 +41,7 @@ def number_rows(
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ordered = df.repartitionByRange(max(1, partitions), *order).sortWithinPartitions(*order)
-    fixed = ordered.checkpoint(eager=True)
+    fixed = materialize(ordered)
     located = fixed.withColumn("_mid", F.monotonically_increasing_id()).withColumns(
         {
             "_part": F.shiftright("_mid", _POS_BITS),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rosterline.functions.stamps import ntz_lit
 from rosterline.operators.ids import assign_ids, max_id, number_rows, user_order
 from rosterline.tables.spec import USERS, USERS_COLUMNS, TableSpec
+from rosterline.operators.materialize import materialize
 
 
 class BatchRejected(RuntimeError):
@@ -113,7 +114,7 @@ def insert_if_absent(batch: DataFrame, users: DataFrame, run_ts: dt.datetime) ->
     Raises :class:`BatchRejected` when a kept row has a NULL email or one that
     is stored or repeated among kept rows; a clash on email alone is an error.
     """
-    kept = rows_to_insert_if_absent(batch, users).checkpoint(eager=True)
+    kept = materialize(rows_to_insert_if_absent(batch, users))
     if not email_violations(kept, users).isEmpty():
         raise BatchRejected("email clash among rows to insert")
     return new_user_rows(kept, users, run_ts)
@@ -196,7 +197,7 @@ def seed_accounts(users: DataFrame, seeds: DataFrame, run_ts: dt.datetime, set_o
             kept.withColumns({"created_at": ntz_lit(run_ts), "updated_at": ntz_lit(run_ts)}), run_ts
         )
         numbered = number_rows(stamped, user_order("username"), start=start, name="id")
-        current = current.unionByName(as_users_rows(numbered)).checkpoint(eager=True)
+        current = materialize(current.unionByName(as_users_rows(numbered)))
     return current
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.operators.ids import number_rows, user_order
+from rosterline.operators.materialize import materialize
 
 BUCKET = 4096
 MAX_SUFFIX_DIGITS = 18
@@ -124,17 +125,17 @@ def suffix_colliding_usernames(
     """
     ranked = _rank_within(rows.select("base", *order, *[c for c in keep if c not in order]), "base", order, "r")
     bases = ranked.select("base", F.col("_k").alias("k")).distinct()
-    bases = _prefix_depth(bases).checkpoint(eager=True)
-    ranked = ranked.drop("_k").join(bases.select("base", "depth"), "base").checkpoint(eager=True)
+    bases = materialize(_prefix_depth(bases))
+    ranked = materialize(ranked.drop("_k").join(bases.select("base", "depth"), "base"))
     max_depth = bases.agg(F.max("depth")).first()[0]
-    taken = stored.select("username").where(F.col("username").isNotNull()).distinct().checkpoint(eager=True)
+    taken = materialize(stored.select("username").where(F.col("username").isNotNull()).distinct())
     results = []
     for depth in range(0, (max_depth or 0) + 1):
         round_rows = ranked.where(F.col("depth") == depth)
         round_bases = bases.where(F.col("depth") == depth)
-        assigned = _assign_round(round_rows, round_bases, taken).checkpoint(eager=True)
+        assigned = materialize(_assign_round(round_rows, round_bases, taken))
         results.append(assigned)
-        taken = taken.unionByName(assigned.select("username")).checkpoint(eager=True)
+        taken = materialize(taken.unionByName(assigned.select("username")))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

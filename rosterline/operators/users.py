@@ -68,6 +68,9 @@ def preview_rows(transformed: DataFrame, n: int = 20, show: bool = False) -> Dat
     """
     top = transformed.orderBy(*preview_order("username", "email", "first_name", "last_name")).limit(n)
     if show:
+        # At most n rows: print them and hand back the very same rows.
+        rows = top.collect()
+        top = transformed.sparkSession.createDataFrame(rows, transformed.schema)
         top.show(n, truncate=False)
     return top
 

@@ -23,6 +23,7 @@ from rosterline.plans.runclock import run_clock
 from rosterline.session import new_work_dir
 from rosterline.sources.parquet import read_table, table_path
 from rosterline.tables.store import VersionedTable
+from rosterline.operators.materialize import materialize
 
 
 def users_from_stored(spark: SparkSession, base: str, work_dir: str) -> VersionedTable:
@@ -102,7 +103,7 @@ def insert_if_absent(spark: SparkSession, base: str, run_ts: dt.datetime | None
     table = users_from_stored(spark, base, _work(spark, work_dir, "insert-if-absent"))
     try:
         rows = merge.insert_if_absent(staged_rows(spark, base), table.read(), run_ts)
-        table.append(rows.checkpoint(eager=True), operation="insert if absent")
+        table.append(materialize(rows), operation="insert if absent")
     except merge.BatchRejected:
         pass
     return table.read()
@@ -213,7 +214,7 @@ def local_user_load(spark: SparkSession, base: str, run_ts: dt.datetime | None =
     run_ts = run_clock(spark, run_ts)
     work = _work(spark, work_dir, "local-user-load")
     records = landing.csv_scan(landing.landing_area(read_table(spark, base, "drop_files")))
-    rows = transform_users(records, run_ts).checkpoint(eager=True)
+    rows = materialize(transform_users(records, run_ts))
     preview_rows(rows, 20, show=show)
     table = VersionedTable(spark, f"{work}/users_transformed")
     table.append(rows, operation="local load")

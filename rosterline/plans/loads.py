@@ -26,6 +26,7 @@ from rosterline.operators.audit import RunLog, append_rows
 from rosterline.operators.users import transform_users
 from rosterline.sources import landing
 from rosterline.tables.store import VersionedTable
+from rosterline.operators.materialize import materialize
 
 DEFAULT_INPUT = "landing/drop_files"
 DEFAULT_TABLE = "warehouse/users"
@@ -102,20 +103,20 @@ def daily_user_load(
                 raise FileNotFoundError("no input file in the landing area")
         area = landing.landing_area(files)
         with log.step("read_input") as rec:
-            records = landing.csv_scan(area).checkpoint(eager=True)
+            records = materialize(landing.csv_scan(area))
             rec.set(records.count())
         with log.step("transform") as rec:
-            batch = transform_users(records, run_ts).checkpoint(eager=True)
+            batch = materialize(transform_users(records, run_ts))
             rec.set(batch.count())
         users = users_table.read()
         if skip_username_conflicts:
             with log.step("skip_username_conflicts") as rec:
-                kept = merge.rows_to_insert_if_absent(batch, users).checkpoint(eager=True)
+                kept = materialize(merge.rows_to_insert_if_absent(batch, users))
                 kept_n = kept.count()
                 rec.set(batch.count() - kept_n)
             batch = kept
         with log.step("validate") as rec:
-            annotated = checks.annotate_rules(batch, users).checkpoint(eager=True)
+            annotated = materialize(checks.annotate_rules(batch, users))
             rec.set(annotated.count())
             quality = checks.quality_report(annotated, users, day_start(run_ts), run_ts)
             append_rows(spark, quality, f"{audit_dir}/data_quality_results")
@@ -123,7 +124,7 @@ def daily_user_load(
             if broken:
                 raise merge.BatchRejected(f"{broken} rows break users rules")
         with log.step("load") as rec:
-            new_rows = merge.new_user_rows(batch, users, run_ts).checkpoint(eager=True)
+            new_rows = materialize(merge.new_user_rows(batch, users, run_ts))
             users_table.append(new_rows, operation=f"{dag_id} {run_ts.isoformat()}")
             rec.set(new_rows.count())
         with log.step("check_freshness") as rec:
@@ -155,11 +156,11 @@ def load_batch_all_or_nothing(
     unchanged.
     """
     users = users_table.read()
-    staged = batch.checkpoint(eager=True)
+    staged = materialize(batch)
     annotated = checks.annotate_rules(staged, users)
     if not annotated.where(~F.col("valid")).isEmpty():
         raise merge.BatchRejected("batch breaks users rules")
-    users_table.append(merge.new_user_rows(staged, users, run_ts).checkpoint(eager=True), operation="atomic load")
+    users_table.append(materialize(merge.new_user_rows(staged, users, run_ts)), operation="atomic load")
     return users_table.read()
 
 
@@ -182,7 +183,7 @@ def load_clean_rows(
     users = users_table.read()
     try:
         with log.step("validate") as rec:
-            annotated = checks.annotate_rules(batch, users).checkpoint(eager=True)
+            annotated = materialize(checks.annotate_rules(batch, users))
             rec.set(annotated.count())
             if audit_dir:
                 report = checks.quality_report(annotated, users, day_start(run_ts), run_ts)
@@ -193,7 +194,7 @@ def load_clean_rows(
             bad.write.mode("append").parquet(quarantine_path)
         with log.step("load") as rec:
             good = annotated.where(F.col("valid"))
-            new_rows = merge.new_user_rows(good, users, run_ts).checkpoint(eager=True)
+            new_rows = materialize(merge.new_user_rows(good, users, run_ts))
             users_table.append(new_rows, operation=f"{dag_id} {run_ts.isoformat()}")
             rec.set(new_rows.count())
     finally:
