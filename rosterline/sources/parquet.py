@@ -2,6 +2,12 @@
 
 Each table is a Parquet dataset ``<base>/<name>.parquet``. Reads are lazy, so
 later projections and filters are pruned and pushed into the scan.
+
+A table stored as very few row groups scans in very few tasks, which leaves
+most cores idle during per-row work (name folding, CSV parsing). When a table
+yields fewer input splits than the session's default parallelism, the rows
+are spread round-robin over that many partitions; large tables, which split
+into many more tasks than cores, are read as they are.
 """
 
 from __future__ import annotations
@@ -13,6 +19,16 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+def spread_thin_input(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``parallelism`` partitions if it has fewer."""
+    spark = df.sparkSession
+    target = parallelism or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` from the folder ``base``."""
-    return spark.read.parquet(table_path(base, name))
+    df = spark.read.parquet(table_path(base, name))
+    return spread_thin_input(df) if spread else df
