@@ -94,6 +94,7 @@ def daily_user_load(
     """
     log = RunLog(dag_id, run_ts)
     quality = None
+    annotated = None
     error = None
     try:
         with log.step("check_input") as rec:
@@ -118,8 +119,6 @@ def daily_user_load(
         with log.step("validate") as rec:
             annotated = materialize(checks.annotate_rules(batch, users))
             rec.set(annotated.count())
-            quality = checks.quality_report(annotated, users, day_start(run_ts), run_ts)
-            append_rows(spark, quality, f"{audit_dir}/data_quality_results")
             broken = annotated.where(~F.col("valid")).count()
             if broken:
                 raise merge.BatchRejected(f"{broken} rows break users rules")
@@ -137,6 +136,10 @@ def daily_user_load(
     except Exception as exc:
         error = f"{type(exc).__name__}: {exc}"
     finally:
+        if annotated is not None:
+            # Checked after publishing, so has_data reflects the loaded table.
+            quality = checks.quality_report(annotated, users_table.read(), day_start(run_ts), run_ts)
+            append_rows(spark, quality, f"{audit_dir}/data_quality_results")
         log.append_to(spark, f"{audit_dir}/etl_metrics")
     result = LoadResult(
         "failed" if error else "success", error, users_table.read(), log.frame(spark), quality
