@@ -204,3 +204,40 @@ def load_clean_rows(
         if audit_dir:
             log.append_to(spark, f"{audit_dir}/etl_metrics")
     return users_table.read()
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run the daily load from the command line.
+
+    ``python -m rosterline.plans.loads [input] [table]``: ``input`` is a
+    landing table (Parquet with the landing layout) or a folder of CSV drops,
+    ``table`` the users table's folder; both fall back to ``INPUT_PATH`` and
+    ``OUTPUT_TABLE``, then to defaults. Audit tables and the archive go beside
+    the users table. Exits with 1 on failure.
+    """
+    import sys
+
+    from rosterline.plans.runclock import run_clock
+    from rosterline.session import build_session
+
+    input_path, table_root = resolve_arguments(sys.argv[1:] if argv is None else argv)
+    spark = build_session()
+    try:
+        try:
+            files = spark.read.parquet(input_path).select("file_name", "landed_at", "modified_at", "content")
+        except Exception:
+            # Not a landing table: treat the input as a folder of CSV drops.
+            files = landing.landing_from_folder(spark, input_path)
+        parent = table_root.rstrip("/").rsplit("/", 1)[0] if "/" in table_root else "."
+        result = daily_user_load(
+            spark, files, VersionedTable(spark, table_root), run_clock(spark),
+            audit_dir=f"{parent}/audit", archive_root=f"{parent}/archive", raise_on_failure=False,
+        )
+        print(f"{result.status}: {result.error or 'all rows published'}")
+        return 0 if result.status == "success" else 1
+    finally:
+        spark.stop()
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -167,14 +167,18 @@ def reject_reasons_by_drop(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, base: str, run_ts: dt.datetime | None = None,
                    as_of: dt.date | None = None, target: str | None = None) -> DataFrame:
-    """One audit row per load check of the staged batch; appended to ``target`` if given."""
+    """One audit row per load check of the staged batch, appended to the quality results table.
+
+    ``target`` is the quality results table's folder (default: a new folder
+    under the shared checkpoint folder). Returns this run's rows.
+    """
     run_ts = run_clock(spark, run_ts)
     as_of = day_start(as_of or run_ts.date())
     stored = stored_users(spark, base)
     report = checks.quality_report(checks.annotate_rules(staged_batch(spark, base), stored), stored, as_of, run_ts)
-    if target:
-        audit.append_rows(spark, report, target)
-    return report
+    target = target or new_work_dir(spark, "data-quality-results")
+    audit.append_rows(spark, report, target)
+    return spark.read.parquet(target).where(F.col("execution_date") == ntz_lit(run_ts))
 
 
 def spec_validation(spark: SparkSession, base: str) -> DataFrame:

@@ -120,14 +120,14 @@ def parsed_files(files: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("content"), "^\\x{FEFF}", "")
     records = F.filter(F.regexp_extract_all(text, F.lit(RECORD), 1), lambda r: r != "")
-    staged = files.select("file_name", "landed_at", records.alias("all_records"))
+    keep = [c for c in files.columns if c not in ("content", "modified_at")]
+    staged = files.select(*keep, records.alias("all_records"))
     header_raw = F.get(F.col("all_records"), 0)
     header = F.when(
         header_raw.isNull(), F.array().cast("array<string>")
     ).otherwise(F.transform(split_fields(header_raw), lambda f: F.lower(F.trim(_field_value(f)))))
     return staged.select(
-        "file_name",
-        "landed_at",
+        *keep,
         F.coalesce(header, F.array().cast("array<string>")).alias("header"),
         F.when(F.size("all_records") > 1, F.slice("all_records", 2, F.size("all_records") - 1))
         .otherwise(F.array().cast("array<string>"))
@@ -137,13 +137,11 @@ def parsed_files(files: DataFrame) -> DataFrame:
 
 def exploded_records(parsed: DataFrame) -> DataFrame:
     """One row per record: file, record number from 1, raw text and field values."""
-    rows = parsed.select(
-        "file_name", "landed_at", "header", F.posexplode("records").alias("pos", "raw")
-    )
+    keep = [c for c in parsed.columns if c not in ("header", "records")]
+    rows = parsed.select(*keep, "header", F.posexplode("records").alias("pos", "raw"))
     raw_fields = split_fields(F.col("raw"))
     return rows.select(
-        "file_name",
-        "landed_at",
+        *keep,
         "header",
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
         "raw",

@@ -28,7 +28,17 @@ def spread_thin_input(df: DataFrame, parallelism: int | None = None) -> DataFram
     return df
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table ``name`` from the folder ``base``."""
+# Tables whose rows carry per-row text work (name folding, CSV parsing,
+# whole-document case mapping); small lookup tables are read as they are.
+HEAVY_TABLES = {"person_rows", "documents", "drop_files"}
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread: bool | None = None) -> DataFrame:
+    """Read table ``name`` from the folder ``base``.
+
+    ``spread`` defaults to spreading only :data:`HEAVY_TABLES`.
+    """
     df = spark.read.parquet(table_path(base, name))
+    if spread is None:
+        spread = name in HEAVY_TABLES
     return spread_thin_input(df) if spread else df
