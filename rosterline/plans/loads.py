@@ -107,8 +107,9 @@ def daily_user_load(
             records = materialize(landing.csv_scan(area))
             rec.set(records.count())
         with log.step("transform") as rec:
-            batch = materialize(transform_users(records, run_ts))
-            rec.set(batch.count())
+            # A projection of the checkpointed records: cheap to recompute.
+            batch = transform_users(records, run_ts)
+            rec.set(records.count())
         users = users_table.read()
         if skip_username_conflicts:
             with log.step("skip_username_conflicts") as rec:
@@ -123,7 +124,8 @@ def daily_user_load(
             if broken:
                 raise merge.BatchRejected(f"{broken} rows break users rules")
         with log.step("load") as rec:
-            new_rows = materialize(merge.new_user_rows(batch, users, run_ts))
+            # Ids come from a checkpointed numbering; the rest is a projection.
+            new_rows = merge.new_user_rows(batch, users, run_ts)
             users_table.append(new_rows, operation=f"{dag_id} {run_ts.isoformat()}")
             rec.set(new_rows.count())
         with log.step("check_freshness") as rec:
@@ -163,7 +165,7 @@ def load_batch_all_or_nothing(
     annotated = checks.annotate_rules(staged, users)
     if not annotated.where(~F.col("valid")).isEmpty():
         raise merge.BatchRejected("batch breaks users rules")
-    users_table.append(materialize(merge.new_user_rows(staged, users, run_ts)), operation="atomic load")
+    users_table.append(merge.new_user_rows(staged, users, run_ts), operation="atomic load")
     return users_table.read()
 
 
@@ -197,7 +199,7 @@ def load_clean_rows(
             bad.write.mode("append").parquet(quarantine_path)
         with log.step("load") as rec:
             good = annotated.where(F.col("valid"))
-            new_rows = materialize(merge.new_user_rows(good, users, run_ts))
+            new_rows = merge.new_user_rows(good, users, run_ts)
             users_table.append(new_rows, operation=f"{dag_id} {run_ts.isoformat()}")
             rec.set(new_rows.count())
     finally:
