@@ -154,3 +154,20 @@ def case_only_key_clashes(batch: DataFrame, stored: DataFrame, keys=("username",
         )
         .where(F.size("variants") >= 2)
     )
+
+
+def stored_username_rule_splits(stored: DataFrame) -> DataFrame:
+    """Stored users whose names give one lower-first username but who hold several usernames.
+
+    Such groups are likely the same person stored more than once, split by
+    the scheduled rule keeping accents on capitals or by white space. Users
+    with a missing name are left out (the lower-first rule gives NULL).
+    """
+    keyed = stored.select(
+        make_username_lower_first("first_name", "last_name").alias("username_lower_first"), "username"
+    ).where(F.col("username_lower_first").isNotNull())
+    return (
+        keyed.groupBy("username_lower_first")
+        .agg(F.array_sort(F.collect_set("username")).alias("usernames"), F.count(F.lit(1)).alias("users"))
+        .where(F.size("usernames") >= 2)
+    )

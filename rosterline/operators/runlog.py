@@ -54,3 +54,33 @@ def latest_task_status(runs: DataFrame) -> DataFrame:
         "last.error_message",
     )
 
+
+
+def run_outcomes_by_day(runs: DataFrame) -> DataFrame:
+    """Per job and scheduled day: how its steps ended after retries.
+
+    Each step counts by its last attempt (see :func:`latest_task_status`).
+    ``outcome`` is ``success`` when every step's last attempt succeeded, else
+    ``failed``; ``failed_steps`` lists the other steps in name order;
+    ``attempts`` counts all run-log rows of the day.
+    """
+    last = latest_task_status(runs).withColumn("ok", F.lower(F.trim(F.col("status"))) == "success")
+    attempts = runs.groupBy("dag_id", "execution_date").agg(F.count(F.lit(1)).alias("attempts")).select(
+        F.col("dag_id").alias("a_dag"), F.col("execution_date").alias("a_day"), "attempts"
+    )
+    per_day = last.groupBy("dag_id", "execution_date").agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.count_if("ok").alias("steps_succeeded"),
+        F.array_sort(F.collect_list(F.when(~F.coalesce(F.col("ok"), F.lit(False)), F.col("task_id")))).alias("failed_steps"),
+    )
+    # NULL job names and days are groups of their own, so match them NULL-safely.
+    same_day = per_day["dag_id"].eqNullSafe(attempts["a_dag"]) & per_day["execution_date"].eqNullSafe(attempts["a_day"])
+    return per_day.join(attempts, same_day, "left").select(
+        "dag_id",
+        "execution_date",
+        "steps",
+        "steps_succeeded",
+        "failed_steps",
+        F.when(F.col("steps_succeeded") == F.col("steps"), F.lit("success")).otherwise(F.lit("failed")).alias("outcome"),
+        "attempts",
+    )

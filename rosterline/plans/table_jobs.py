@@ -240,6 +240,16 @@ def latest_task_status(spark: SparkSession, base: str) -> DataFrame:
     return runlog.latest_task_status(read_table(spark, base, "etl_runs"))
 
 
+def run_outcomes_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per job and scheduled day, the run's outcome after retries."""
+    return runlog.run_outcomes_by_day(read_table(spark, base, "etl_runs"))
+
+
+def stored_username_rule_splits(spark: SparkSession, base: str) -> DataFrame:
+    """Stored users likely split into several usernames by the scheduled rule."""
+    return analysis.stored_username_rule_splits(stored_users(spark, base))
+
+
 # ---------------------------------------------------------------- landing area
 
 
@@ -425,8 +435,8 @@ HAVING count(DISTINCT value) >= 2
 
 TASK_RUN_SUMMARY_SQL = """
 SELECT dag_id, task_id, count(*) AS runs,
-       count_if(lower(trim(status)) = 'success') AS succeeded,
-       count_if(lower(trim(status)) = 'failed') AS failed,
+       count(*) FILTER (WHERE lower(trim(status)) = 'success') AS succeeded,
+       count(*) FILTER (WHERE lower(trim(status)) = 'failed') AS failed,
        sum(records_processed) AS records,
        CAST(sum(execution_time_seconds) AS DECIMAL(30,6)) AS total_seconds,
        max(execution_time_seconds) AS max_seconds,
@@ -476,3 +486,28 @@ def identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     from rosterline.operators import clusters
 
     return clusters.identity_clusters(staged_batch(spark, base))
+
+RUN_OUTCOMES_BY_DAY_SQL = """
+WITH last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, task_id, execution_date
+                                              ORDER BY created_at DESC NULLS LAST, id DESC) AS rn FROM etl_runs)
+  WHERE rn = 1),
+per_day AS (
+  SELECT dag_id, execution_date, count(*) AS steps,
+         count(*) FILTER (WHERE lower(trim(status)) = 'success') AS steps_succeeded,
+         list_sort(coalesce(list(task_id) FILTER (WHERE NOT coalesce(lower(trim(status)) = 'success', false)),
+                            []::VARCHAR[])) AS failed_steps
+  FROM last GROUP BY dag_id, execution_date),
+attempts AS (SELECT dag_id, execution_date, count(*) AS attempts FROM etl_runs GROUP BY dag_id, execution_date)
+SELECT p.dag_id, p.execution_date, p.steps, p.steps_succeeded, p.failed_steps,
+       CASE WHEN p.steps_succeeded = p.steps THEN 'success' ELSE 'failed' END AS outcome, a.attempts
+FROM per_day p LEFT JOIN attempts a
+  ON p.dag_id IS NOT DISTINCT FROM a.dag_id AND p.execution_date IS NOT DISTINCT FROM a.execution_date
+"""
+
+STORED_USERNAME_RULE_SPLITS_SQL = f"""
+SELECT username_lower_first, list_sort(list(DISTINCT username)) AS usernames, count(*) AS users
+FROM (SELECT {text.MAKE_USERNAME_LOWER_FIRST_SQL} AS username_lower_first, username FROM stored_users)
+WHERE username_lower_first IS NOT NULL
+GROUP BY username_lower_first HAVING count(DISTINCT username) >= 2
+"""
