@@ -38,8 +38,8 @@ def component_labels(keyed: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Per key (``ek`` or ``uk`` values): the smallest key of its component.
 
     Each round hooks every key to the smallest label across its edges and then
-    jumps each label to its own label, which halves the remaining chains, so
-    the number of rounds grows with the logarithm of the longest chain.
+    jumps each label to its own label, so labels never form long chains; the
+    number of rounds follows the longest chain of links between keys.
     """
     edges = materialize(
         keyed.where(F.col("ek").isNotNull() & F.col("uk").isNotNull())

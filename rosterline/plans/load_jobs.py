@@ -172,7 +172,7 @@ def apply_defaults_job(spark: SparkSession, base: str, run_ts: dt.datetime | Non
     return merge.apply_defaults(batch, run_ts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL stating what the jobs above return where no run time enters the
 # result, over views named like the tables.
 

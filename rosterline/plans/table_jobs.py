@@ -297,7 +297,7 @@ def archive_processed_input(spark: SparkSession, base: str, run_ts: dt.datetime
     return archive_inputs(spark, landing.landing_area(landing_files(spark, base)), run_clock(spark, run_ts), target)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL stating what the jobs above return, over views named like the
 # tables. Used to check the Spark plans against an independent engine.
 

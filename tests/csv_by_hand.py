@@ -1,4 +1,4 @@
-"""A character-by-character CSV reader used as the reference in tests.
+"""A character-by-character CSV reader that tests compare the Spark parser with.
 
 It follows the landing-area CSV rules directly, one file at a time, so the
 Spark parser can be compared with it record by record.

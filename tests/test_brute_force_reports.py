@@ -8,7 +8,7 @@ import pytest
 
 from rosterline.plans import table_jobs
 from rosterline.streaming import table_streams
-from tests.csv_reference import parse_file, scan_rows
+from tests.csv_by_hand import parse_file, scan_rows
 
 # Python's str.isspace() is exactly the White_Space property plus U+001C..U+001F.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterline.sources import landing
-from tests.csv_reference import parse_file, scan_rows
+from tests.csv_by_hand import parse_file, scan_rows
 
 T0 = dt.datetime(2025, 1, 1)
 
