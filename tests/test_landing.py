@@ -1,4 +1,4 @@
-"""The landing-area CSV reader against a brute-force reader."""
+"""The landing-area CSV reader against a character-by-character reader."""
 
 import datetime as dt
 
@@ -34,7 +34,7 @@ def _sorted(rows):
     return sorted(rows, key=lambda r: (r["file_name"], r["record_no"]))
 
 
-def test_csv_scan_matches_reference_on_odd_files(odd_files):
+def test_csv_scan_matches_hand_reader_on_odd_files(odd_files):
     area = landing.landing_area(odd_files)
     got = _sorted([r.asDict() for r in landing.csv_scan(area).collect()])
     want = []
@@ -70,7 +70,7 @@ def test_bad_records_and_drift(odd_files):
     assert "f.csv.part" not in drift
 
 
-def test_csv_scan_matches_reference_on_landed_files(spark, sf01):
+def test_csv_scan_matches_hand_reader_on_landed_files(spark, sf01):
     table = pq.read_table(f"{sf01}/drop_files.parquet").to_pylist()
     latest = {}
     for r in table:
@@ -86,7 +86,7 @@ def test_csv_scan_matches_reference_on_landed_files(spark, sf01):
     assert _sorted(got) == _sorted(want)
 
 
-def test_bad_record_counts_match_reference(spark, sf01):
+def test_bad_record_counts_match_hand_reader(spark, sf01):
     files = landing.landing_area(spark.read.parquet(f"{sf01}/drop_files.parquet"))
     got = landing.csv_scan_bad_records(files).count()
     want = 0
