@@ -6,13 +6,14 @@ each row joins its email key and its username key, so edges are the distinct
 (email, username) pairs and a key held by many rows (a placeholder email) is
 one node, not a clique.
 
-Components come from label propagation with pointer jumping: every key
-starts labelled by itself; each round a key takes the smallest label across
-its edges, then its label's label. Labels only decrease and always name a key
-of the same component, so the first round that changes nothing leaves every
-key labelled by its component's smallest key. Each round is a few joins and
-one map-side-combined ``min``, checkpointed to cut the lineage. The cluster's
-representative is then the smallest member row per component label.
+Components come from alternating large-star and small-star contractions
+(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): each
+step links nodes towards the smallest key in their neighbourhood while keeping
+components, so the edges settle into one star per component around its
+smallest key in a logarithmic number of rounds for typical graphs. Each step
+is a map-side-combined ``min`` and a join, checkpointed to cut the lineage;
+edges never outnumber the input's and no group's pairs are ever formed. The
+cluster's representative is then the smallest member row per component.
 """
 
 from __future__ import annotations
@@ -34,41 +35,63 @@ def _keys(rows: DataFrame) -> DataFrame:
     )
 
 
+def _symmetric(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, without self-loops or repeats."""
+    return (
+        edges.select("u", "v")
+        .unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        .where(F.col("u") != F.col("v"))
+        .distinct()
+    )
+
+
+def _large_star(d: DataFrame) -> DataFrame:
+    """Link every larger neighbour of each node to the smallest node of its neighbourhood."""
+    mins = d.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
+    return d.join(mins, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(d: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    lower = d.where(F.col("v") < F.col("u"))
+    mins = lower.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = lower.join(mins, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return spokes.unionByName(mins.select("u", F.col("m").alias("v")))
+
+
 def component_labels(keyed: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Per key (``ek`` or ``uk`` values): the smallest key of its component.
+    """Per key: the smallest key of its component, by alternating star contractions.
 
-    Each round hooks every key to the smallest label across its edges and then
-    jumps each label to its own label, so labels never form long chains; the
-    number of rounds follows the longest chain of links between keys.
+    Large-star and small-star steps (Kiveris et al., 2014) rewire edges towards
+    smaller nodes while keeping components; the edge set settles into one star
+    per component around its smallest key, typically in a logarithmic number
+    of rounds. Every step is a map-side-combined ``min`` and a join, and the
+    edge count never grows beyond the input's.
     """
-    edges = materialize(
-        keyed.where(F.col("ek").isNotNull() & F.col("uk").isNotNull())
-        .select(F.col("ek").alias("a"), F.col("uk").alias("b"))
-        .distinct()
+    edges = keyed.where(F.col("ek").isNotNull() & F.col("uk").isNotNull()).select(
+        F.col("ek").alias("u"), F.col("uk").alias("v")
     )
-    keys = keyed.select(F.col("ek").alias("key")).unionByName(keyed.select(F.col("uk").alias("key")))
-    labels = materialize(keys.where(F.col("key").isNotNull()).distinct().withColumn("lab", F.col("key")))
+    d = materialize(_symmetric(edges))
     for _ in range(max_rounds):
-        la = labels.select(F.col("key").alias("a"), F.col("lab").alias("la"))
-        lb = labels.select(F.col("key").alias("b"), F.col("lab").alias("lb"))
-        both = edges.join(la, "a").join(lb, "b")
-        offers = both.select(F.col("a").alias("key"), F.col("lb").alias("lab")).unionByName(
-            both.select(F.col("b").alias("key"), F.col("la").alias("lab"))
-        )
-        hooked = labels.unionByName(offers).groupBy("key").agg(F.min("lab").alias("lab"))
-        parent = hooked.select(F.col("key").alias("lab"), F.col("lab").alias("grand"))
-        jumped = hooked.join(parent, "lab", "left").select(
-            "key", F.least(F.col("lab"), F.coalesce(F.col("grand"), F.col("lab"))).alias("lab")
+        # Each node's centre is the smallest of itself and its neighbours. Once
+        # both ends of every edge share a centre, the centre of each component
+        # is its smallest key, because that key is its own centre.
+        centre = materialize(
+            d.groupBy("u").agg(F.min("v").alias("mv")).select(F.col("u").alias("key"), F.least("u", "mv").alias("lab"))
         )
-        new = materialize(
-            jumped.join(labels.select("key", F.col("lab").alias("old")), "key").withColumn(
-                "moved", F.col("lab") < F.col("old")
-            )
+        disagree = (
+            d.join(centre.select(F.col("key").alias("u"), F.col("lab").alias("cu")), "u")
+            .join(centre.select(F.col("key").alias("v"), F.col("lab").alias("cv")), "v")
+            .where(F.col("cu") != F.col("cv"))
         )
-        labels = new.select("key", "lab")
-        if new.where(F.col("moved")).isEmpty():
-            return labels
-    raise RuntimeError("identity clusters did not settle")
+        if disagree.isEmpty():
+            break
+        d = materialize(_symmetric(_small_star(_symmetric(_large_star(d)))))
+    else:
+        raise RuntimeError("identity clusters did not settle")
+    keys = keyed.select(F.col("ek").alias("key")).unionByName(keyed.select(F.col("uk").alias("key")))
+    alone = keys.where(F.col("key").isNotNull()).distinct().join(centre, "key", "left_anti").withColumn("lab", F.col("key"))
+    return materialize(centre.unionByName(alone))
 
 
 def identity_clusters(rows: DataFrame) -> DataFrame:
