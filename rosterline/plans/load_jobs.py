@@ -10,18 +10,21 @@ checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rosterline.functions.text import MAKE_USERNAME_SQL
+from rosterline.functions.text import MAKE_USERNAME_SQL, make_username_lower_first
 from rosterline.operators import merge
 from rosterline.operators.ids import assign_ids
-from rosterline.operators.users import first_row_per_username, transform_users, with_username
+from rosterline.operators.users import first_row_per_username, preview_rows, transform_users, with_username
 from rosterline.plans import loads
 from rosterline.plans.runclock import run_clock
 from rosterline.session import new_work_dir
+from rosterline.sources import jdbc, landing
 from rosterline.sources.parquet import read_table, table_path
+from rosterline.tables import catalog
+from rosterline.tables.spec import specs_from_frame
 from rosterline.tables.store import VersionedTable
 from rosterline.operators.materialize import materialize
 
@@ -208,9 +211,6 @@ def local_user_load(spark: SparkSession, base: str, run_ts: dt.datetime | None =
     The preview and the append use the same ``run_ts``. users_transformed is
     created by the first append and has no keys or limits.
     """
-    from rosterline.operators.users import preview_rows
-    from rosterline.sources import landing
-
     run_ts = run_clock(spark, run_ts)
     work = _work(spark, work_dir, "local-user-load")
     records = landing.csv_scan(landing.landing_area(read_table(spark, base, "drop_files")))
@@ -229,9 +229,6 @@ def lower_first_user_load(spark: SparkSession, base: str, run_ts: dt.datetime |
     commit, so either all rows are in users_transformed or none are; errors
     raise.
     """
-    from rosterline.functions.text import make_username_lower_first
-    from rosterline.sources import landing
-
     run_ts = run_clock(spark, run_ts)
     work = _work(spark, work_dir, "lower-first-load")
     records = landing.csv_scan(landing.landing_area(read_table(spark, base, "drop_files")))
@@ -248,10 +245,6 @@ def jdbc_write(spark: SparkSession, base: str, run_ts: dt.datetime | None = None
     The URL comes from the argument or ``rosterline.jdbc.url``; without
     either, an in-memory Derby database private to this JVM is used.
     """
-    import uuid
-
-    from rosterline.sources import jdbc
-
     run_ts = run_clock(spark, run_ts)
     url = url or spark.conf.get(jdbc.JDBC_URL_CONF, None) or "jdbc:derby:memory:rosterline;create=true"
     table = table or f"USERS_TRANSFORMED_{uuid.uuid4().hex[:8].upper()}"
@@ -270,11 +263,6 @@ def init_target_tables(spark: SparkSession, base: str, database: str | None = No
     Specs come from ``<base>/table_specs.parquet``. The database is created at
     ``location`` (default: a new folder under the shared checkpoint folder).
     """
-    import uuid
-
-    from rosterline.tables import catalog
-    from rosterline.tables.spec import specs_from_frame
-
     specs = specs_from_frame(read_table(spark, base, "table_specs"))
     database = database or f"rosterline_{uuid.uuid4().hex[:8]}"
     catalog.ensure_database(spark, database, location or new_work_dir(spark, database))

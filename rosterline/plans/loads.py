@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from rosterline.functions.stamps import day_start
 from rosterline.operators import checks, freshness, merge
 from rosterline.operators.audit import RunLog, append_rows
 from rosterline.operators.users import transform_users
+from rosterline.plans.runclock import run_clock
+from rosterline.session import build_session
 from rosterline.sources import landing
 from rosterline.tables.store import VersionedTable
 from rosterline.operators.materialize import materialize
@@ -217,11 +220,6 @@ def main(argv: list[str] | None = None) -> int:
     ``OUTPUT_TABLE``, then to defaults. Audit tables and the archive go beside
     the users table. Exits with 1 on failure.
     """
-    import sys
-
-    from rosterline.plans.runclock import run_clock
-    from rosterline.session import build_session
-
     input_path, table_root = resolve_arguments(sys.argv[1:] if argv is None else argv)
     spark = build_session()
     try:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import text
 from rosterline.functions.stamps import day_start, ntz_lit
-from rosterline.operators import analysis, audit, checks, freshness, runlog, users
+from rosterline.operators import analysis, audit, checks, clusters, freshness, runlog, suffix, users
+from rosterline.plans import loads
 from rosterline.plans.runclock import run_clock
 from rosterline.session import new_work_dir
 from rosterline.sources import landing
@@ -291,10 +292,8 @@ def duplicate_drop_content(spark: SparkSession, base: str) -> DataFrame:
 def archive_processed_input(spark: SparkSession, base: str, run_ts: dt.datetime | None = None,
                             archive_root: str | None = None) -> DataFrame:
     """Copy every landed file to the archive with a checksum; returns the manifest."""
-    from rosterline.plans.loads import archive_inputs
-
     target = archive_root or new_work_dir(spark, "archive")
-    return archive_inputs(spark, landing.landing_area(landing_files(spark, base)), run_clock(spark, run_ts), target)
+    return loads.archive_inputs(spark, landing.landing_area(landing_files(spark, base)), run_clock(spark, run_ts), target)
 
 
 # ---------------------------------------------------------------- expected-result SQL
@@ -474,8 +473,6 @@ FROM area GROUP BY sha256(content) HAVING count(*) >= 2
 
 def suffix_colliding_usernames(spark: SparkSession, base: str) -> DataFrame:
     """Staged usernames made unique against stored users and each other by numeric suffixes."""
-    from rosterline.operators import suffix
-
     rows = person_rows(spark, base).withColumn("base", text.make_username("first_name", "last_name"))
     order = ["email", "first_name", "last_name", "drop_name", "line_no", "landed_at"]
     return suffix.suffix_colliding_usernames(rows, stored_users(spark, base), order, ["drop_name", "line_no", "landed_at"])
@@ -483,8 +480,6 @@ def suffix_colliding_usernames(spark: SparkSession, base: str) -> DataFrame:
 
 def identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Staged rows grouped through shared emails or usernames, transitively."""
-    from rosterline.operators import clusters
-
     return clusters.identity_clusters(staged_batch(spark, base))
 
 RUN_OUTCOMES_BY_DAY_SQL = """

@@ -5,7 +5,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from rosterline.functions.text import make_username
 from rosterline.operators import clusters, suffix

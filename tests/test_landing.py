@@ -4,7 +4,6 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from rosterline.sources import landing
 from tests.csv_by_hand import parse_file, scan_rows

@@ -1,7 +1,6 @@
 """Username rules pinned on known names and edge cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rosterline.functions import text
 
