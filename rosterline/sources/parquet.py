@@ -4,10 +4,11 @@ Each table is a Parquet dataset ``<base>/<name>.parquet``. Reads are lazy, so
 later projections and filters are pruned and pushed into the scan.
 
 A table stored as very few row groups scans in very few tasks, which leaves
-most cores idle during per-row work (name folding, CSV parsing). When a table
-yields fewer input splits than the session's default parallelism, the rows
-are spread round-robin over that many partitions; large tables, which split
-into many more tasks than cores, are read as they are.
+most cores idle during per-row work (name folding, CSV parsing). Such thin
+inputs (fewer than :data:`THIN_SPLITS` splits and fewer than the session's
+default parallelism) are spread round-robin over up to :data:`SPREAD_TO`
+partitions. Any table of real size splits into far more tasks than that and
+is read as it is, without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,11 +20,15 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+THIN_SPLITS = 32
+SPREAD_TO = 256
+
+
 def spread_thin_input(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``parallelism`` partitions if it has fewer."""
-    spark = df.sparkSession
-    target = parallelism or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    """Round-robin a thin ``df`` over more partitions; leave other inputs alone."""
+    target = min(parallelism or df.sparkSession.sparkContext.defaultParallelism, SPREAD_TO)
+    splits = df.rdd.getNumPartitions()
+    if splits < min(target, THIN_SPLITS):
         return df.repartition(target)
     return df
 
