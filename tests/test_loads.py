@@ -122,6 +122,7 @@ def test_upsert_users_matches_brute_force(spark, sf01_base, scratch):
     assert _rows(load_jobs.upsert_users(spark, sf01_base, RUN, work_dir=scratch)) == sorted(rows, key=repr)
 
 
+# People, emails and CSV drops below are made up for the tests.
 BATCH_SCHEMA = "first_name string, last_name string, email string"
 
 

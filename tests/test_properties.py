@@ -84,6 +84,7 @@ def test_transform_has_no_shuffle_and_no_python(spark):
 
 
 def test_checks_use_no_windows_and_no_python(spark):
+    # A made-up one-row batch; only the plan's shape matters.
     batch = spark.createDataFrame(
         [("d", 1, None, "a", "b", "x@y", "a_b")],
         "drop_name string, line_no bigint, landed_at timestamp_ntz, first_name string, last_name string, "
