@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.stamps import ntz_lit
+from rosterline.functions.text import trimmed_length
 from rosterline.operators.ids import assign_ids, max_id, number_rows, user_order
 from rosterline.tables.spec import USERS, USERS_COLUMNS, TableSpec
 from rosterline.operators.materialize import materialize
@@ -53,11 +54,16 @@ def apply_defaults(df: DataFrame, run_ts: dt.datetime, spec: TableSpec = USERS)
 
 
 def cut_to_limits(df: DataFrame, spec: TableSpec = USERS) -> DataFrame:
-    """Cut values longer than their limit only by trailing spaces to the limit."""
+    """Cut values longer than their limit only by trailing spaces to the limit.
+
+    Values whose content itself is too long are left as they are; the load
+    checks reject those.
+    """
     cut = {}
     for c, n in spec.max_lengths.items():
         if c in df.columns:
-            cut[c] = F.when(F.char_length(c) > n, F.substring(c, 1, n)).otherwise(F.col(c))
+            only_spaces = (F.char_length(c) > n) & (trimmed_length(c) <= n)
+            cut[c] = F.when(only_spaces, F.substring(c, 1, n)).otherwise(F.col(c))
     return df.withColumns(cut)
 
 

@@ -97,3 +97,9 @@ def test_seed_default_users_on_the_tables(spark, base, scratch):
     new = sorted(r.username for r in got.collect() if r.created_at == RUN)
     assert new == sorted(expected_new)
     assert got.count() == len(stored) + len(expected_new)
+
+
+def test_cut_to_limits_only_cuts_trailing_spaces(spark):
+    df = spark.createDataFrame([("a" * 50 + "   ",), ("b" * 51,), ("c",), (None,)], "username string")
+    got = [r.username for r in merge.cut_to_limits(df).collect()]
+    assert got == ["a" * 50, "b" * 51, "c", None]
