@@ -18,7 +18,7 @@ import os
 import sys
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.functions.stamps import day_start
@@ -108,17 +108,17 @@ def daily_user_load(
         area = landing.landing_area(files)
         with log.step("read_input") as rec:
             records = materialize(landing.csv_scan(area))
-            rec.set(records.count())
+            n_records = records.count()
+            rec.set(n_records)
         with log.step("transform") as rec:
             # A projection of the checkpointed records: cheap to recompute.
             batch = transform_users(records, run_ts)
-            rec.set(records.count())
+            rec.set(n_records)
         users = users_table.read()
         if skip_username_conflicts:
             with log.step("skip_username_conflicts") as rec:
                 kept = materialize(merge.rows_to_insert_if_absent(batch, users))
-                kept_n = kept.count()
-                rec.set(batch.count() - kept_n)
+                rec.set(n_records - kept.count())
             batch = kept
         with log.step("validate") as rec:
             annotated = materialize(checks.annotate_rules(batch, users))
@@ -128,9 +128,11 @@ def daily_user_load(
                 raise merge.BatchRejected(f"{broken} rows break users rules")
         with log.step("load") as rec:
             # Ids come from a checkpointed numbering; the rest is a projection.
-            new_rows = merge.new_user_rows(batch, users, run_ts)
+            # The row count is observed on the write itself.
+            written = Observation("rows written")
+            new_rows = merge.new_user_rows(batch, users, run_ts).observe(written, F.count(F.lit(1)).alias("rows"))
             users_table.append(new_rows, operation=f"{dag_id} {run_ts.isoformat()}")
-            rec.set(new_rows.count())
+            rec.set(written.get["rows"])
         with log.step("check_freshness") as rec:
             flag = freshness.has_data(users_table.read(), run_ts.date()).first()["has_data"]
             rec.set(flag)
@@ -197,14 +199,16 @@ def load_clean_rows(
                 report = checks.quality_report(annotated, users, day_start(run_ts), run_ts)
                 append_rows(spark, report, f"{audit_dir}/data_quality_results")
         with log.step("quarantine") as rec:
+            set_aside = Observation("rows quarantined")
             bad = annotated.where(~F.col("valid")).drop(*checks.RULES, "valid")
-            rec.set(bad.count())
-            bad.write.mode("append").parquet(quarantine_path)
+            bad.observe(set_aside, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(quarantine_path)
+            rec.set(set_aside.get["rows"])
         with log.step("load") as rec:
             good = annotated.where(F.col("valid"))
-            new_rows = merge.new_user_rows(good, users, run_ts)
+            written = Observation("rows written")
+            new_rows = merge.new_user_rows(good, users, run_ts).observe(written, F.count(F.lit(1)).alias("rows"))
             users_table.append(new_rows, operation=f"{dag_id} {run_ts.isoformat()}")
-            rec.set(new_rows.count())
+            rec.set(written.get["rows"])
     finally:
         if audit_dir:
             log.append_to(spark, f"{audit_dir}/etl_metrics")
