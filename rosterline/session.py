@@ -23,6 +23,25 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters (hundreds of executors, tens of TB of input).
+# Scan splits of 256 MB keep per-task memory modest; adaptive execution sizes
+# shuffle partitions from runtime statistics (advisory 256 MB) starting from a
+# high initial count, and splits skewed join partitions: a key on a third of
+# all rows (a placeholder email) is then cut into many tasks. Broadcasts stay
+# at Spark's size-checked default; the jobs never force one for data-sized
+# tables.
+SCALE_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "rosterline", **conf: str) -> SparkSession:
     """Create or get a session with :data:`RECOMMENDED_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
