@@ -171,3 +171,22 @@ def stored_username_rule_splits(stored: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("username")).alias("usernames"), F.count(F.lit(1)).alias("users"))
         .where(F.size("usernames") >= 2)
     )
+
+
+def shared_email_people(batch: DataFrame) -> DataFrame:
+    """Emails carried by two or more different people in the batch.
+
+    People are distinct (first_name, last_name) pairs, NULL equal to NULL.
+    ``rows`` counts all rows with the email and ``drops`` the distinct drops
+    they came in. Such emails (placeholders, shared family addresses) fail the
+    email uniqueness rule for every row carrying them.
+    """
+    per_person = (
+        batch.where(F.col("email").isNotNull())
+        .groupBy("email", "first_name", "last_name", "drop_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    people = per_person.groupBy("email", "first_name", "last_name").agg(F.sum("n").alias("n"))
+    per_email = people.groupBy("email").agg(F.count(F.lit(1)).alias("people"), F.sum("n").alias("rows"))
+    drops = per_person.select("email", "drop_name").distinct().groupBy("email").agg(F.count(F.lit(1)).alias("drops"))
+    return per_email.where(F.col("people") >= 2).join(drops, "email").select("email", "people", "rows", "drops")

@@ -246,6 +246,11 @@ def run_outcomes_by_day(spark: SparkSession, base: str) -> DataFrame:
     return runlog.run_outcomes_by_day(read_table(spark, base, "etl_runs"))
 
 
+def shared_email_people(spark: SparkSession, base: str) -> DataFrame:
+    """Emails that several different staged people carry."""
+    return analysis.shared_email_people(person_rows(spark, base))
+
+
 def stored_username_rule_splits(spark: SparkSession, base: str) -> DataFrame:
     """Stored users likely split into several usernames by the scheduled rule."""
     return analysis.stored_username_rule_splits(stored_users(spark, base))
@@ -505,3 +510,12 @@ WITH area AS (
 SELECT sha256(content) AS sha256, list_sort(list(file_name)) AS file_names, count(*) AS copies
 FROM area GROUP BY sha256(content) HAVING count(*) >= 2
 """
+
+SHARED_EMAIL_PEOPLE_SQL = """
+WITH people AS (
+  SELECT email, first_name, last_name, count(*) AS n FROM person_rows WHERE email IS NOT NULL
+  GROUP BY email, first_name, last_name)
+SELECT p.email, count(*) AS people, sum(p.n) AS rows,
+       (SELECT count(DISTINCT drop_name) FROM person_rows r WHERE r.email = p.email) AS drops
+FROM people p GROUP BY p.email HAVING count(*) >= 2
+"""
