@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from rosterline.session import shared_dir
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder, computing it once."""
+    shared_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cached.checkpoint(eager=True)

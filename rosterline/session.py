@@ -6,6 +6,7 @@ command-line runs and tests; library functions only read settings.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,22 +54,27 @@ def build_session(master: str | None = None, app_name: str = "rosterline", **con
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
+    """The folder for lineage cuts and staged tables, as named in ``spark.checkpoint.dir``.
 
-    Lineage cuts and staged tables live here because every executor can read
-    it. Raises when no checkpoint folder is configured.
+    The session's setting is used when present. Without one, a local-mode
+    session (one machine, so a local folder is shared by all its executors)
+    gets a fresh temporary folder; on a cluster the call fails, because a
+    machine-local folder would not be visible to other executors.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can reach"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="rosterline-checkpoints-"))
+        else:
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+                "to a location every executor can reach"
+            )
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
