@@ -34,7 +34,32 @@ from rosterline.llm.tables import read_corpus
 SPACE = "▁"
 _WORDS = re.compile(" ( *[^ ]*)")
 #: Words kept in a worker's table, and the longest ones worth keeping.
-KEPT_WORDS, KEPT_CHARS = 200_000, 48
+KEPT_WORDS, KEPT_CHARS = 150_000, 48
+
+
+class Recent(dict):
+    """Values of short texts asked for lately, in bounded room.
+
+    When it is full, it starts anew, and what was known before stays at hand until
+    it is full again.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.before: dict = {}
+
+    def keep(self, text: str, value):
+        if len(text) <= KEPT_CHARS:
+            if len(self) >= KEPT_WORDS:
+                self.before = dict(self)
+                self.clear()
+            self[text] = value
+        return value
+
+    def again(self, text: str):
+        """The value known before the last new start, or None."""
+        value = self.before.get(text)
+        return value and self.keep(text, value)
 
 
 class PieceEncoder:
@@ -74,8 +99,8 @@ class PieceEncoder:
         marks = re.escape("".join(c for c in punctuation if c not in behind))
         newline = "" if any("\n" in piece for piece in self.ids) else "|(?=\n)|(?<=\n)"
         self.cut = re.compile(f"(?<=[^\\W\\d_])(?=[{marks}]){newline}")
-        self.words: dict[str, tuple[bytes, str]] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words, self.parts = Recent(), Recent()
+        self.fits_known = lru_cache(2 * KEPT_WORDS)(self.fits)
 
     def merge(self, text: str) -> list[str]:
         """Join the best-scored neighbours, leftmost first, until none can be joined."""
@@ -127,7 +152,7 @@ class PieceEncoder:
         if sizes[:1] == [len(text)]:
             return [text]
         sizes.append(0)
-        fits, shorter, last = self.fits, self.shorter, len(text)
+        fits, shorter, last = self.fits_known, self.shorter, len(text)
         found: list[str] = []
         failed = at = 0
         size = sizes[0]
@@ -148,20 +173,24 @@ class PieceEncoder:
 
     def part(self, text: str) -> bytes:
         """Ids of a part that no piece reaches across, as 32-bit integers."""
+        if known := self.parts.again(text):
+            return known
         ids = array("i")
         for piece in self.pieces(text):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
                 ids.extend([self.bytes[b] for b in piece.encode()])
-        return keep(self.parts, text, ids.tobytes())
+        return self.parts.keep(text, ids.tobytes())
 
     def word(self, word: str) -> tuple[bytes, str]:
         """Ids and decoded text of a space followed by ``word``."""
+        if known := self.words.again(word):
+            return known
         text = SPACE + word.replace(" ", SPACE)
         parts = self.cut.split(text)
         ids = b"".join([self.parts.get(part) or self.part(part) for part in parts])
-        return keep(self.words, word, (ids, self.decode(array("i", ids))))
+        return self.words.keep(word, (ids, self.decode(array("i", ids))))
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids of ``text`` as 32-bit integers, and the text that they decode to."""
@@ -190,15 +219,6 @@ class PieceEncoder:
         return "".join(out) + run.decode(errors="replace")
 
 
-def keep(known: dict, text: str, value):
-    """Remember ``value`` for a short ``text``, starting anew when the table is full."""
-    if len(text) <= KEPT_CHARS:
-        if len(known) >= KEPT_WORDS:
-            known.clear()
-        known[text] = value
-    return value
-
-
 @lru_cache(2)
 def encoder(model_file: str) -> PieceEncoder:
     """The worker's encoder for a model."""
