@@ -147,7 +147,7 @@ def _sketch(batches):
 
 
 def _align(batches):
-    known = lru_cache(64)(shingles)
+    known = lru_cache(2048)(shingles)  # the texts of a large group come again and again
     for batch in batches:
         texts = zip(batch["text"].to_pylist(), batch["leader_text"].to_pylist(), strict=True)
         near = pa.array([similarity(known(a or ""), known(b or "")) > 0 for a, b in texts], pa.bool_())
