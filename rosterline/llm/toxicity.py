@@ -1,8 +1,8 @@
 """Toxicity of texts from their nearest labelled examples.
 
 Texts are compared by the exact cosine of TF-IDF vectors. Their terms are short
-runs of letters that tell toxic from clean examples, so inflected and compound
-words count too. The examples lie in an inverted index cut into blocks; the
+runs of letters, or starts of words, that tell toxic from clean examples, so
+inflected and compound words count too. The examples lie in an inverted index cut into blocks; the
 largest weight of each term in a block bounds what the block can hold, and blocks
 that cannot change the result are not opened. Near examples vote with more weight
 than far ones, which gives a score and the examples behind it.
@@ -24,12 +24,17 @@ from rosterline.llm.tables import read_corpus
 
 #: Labelled examples in the index, and those of each label studied for terms, at most.
 EXAMPLES, STUDIED = 20_000, 1_500
-#: Lengths of terms, terms at most, and the least chi-square of a term.
-TERM_SIZES, TERMS, LEAST_CHI2 = (4, 5), 512, 40.0
+#: Lengths of terms (the space before a word counts), terms at most, and the least chi-square of a term.
+TERM_SIZES, TERMS, LEAST_CHI2 = (4, 5, 6, 8), 512, 40.0
 #: Neighbours that vote, and examples in a block.
 NEIGHBOURS, BLOCK = 25, 128
 
 
+def spaced(text: str) -> str:
+    """``text`` in lower case with a space before every word."""
+    return " " + text.lower().replace("\n", " ").replace("\t", " ")
+
+
 class ExampleIndex:
     """Labelled TF-IDF vectors in a block-max inverted index."""
 
@@ -69,7 +74,7 @@ class ExampleIndex:
 
     def count(self, text: str) -> Counter:
         """How often each term stands in ``text``."""
-        return Counter(term for _, term in self.automaton.iter(text.lower())) if self.terms else Counter()
+        return Counter(term for _, term in self.automaton.iter(spaced(text))) if self.terms else Counter()
 
     def weights(self, counts: dict[int, int]) -> list[tuple[int, float]]:
         """TF-IDF weights of length 1."""
@@ -121,7 +126,8 @@ def _count_runs(batches):
         counts = [Counter(), Counter()]
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
             runs = set()
-            for word in set(text.lower().split()):
+            for word in set(spaced(text).split(" ")):
+                word = f" {word}"
                 runs.update(word[i : i + n] for n in TERM_SIZES for i in range(len(word) - n + 1))
             counts[toxic].update(runs)
         found = list(counts[0] | counts[1])

@@ -17,11 +17,13 @@ def test_nearest_examples_match_brute_force():
 
 
 def test_held_out_documents_are_told_apart(spark, sf01):
-    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    base = sf01.replace("sf0.01", "sf0.1")  # enough labels to learn from in each language
+    docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
     scored = with_toxicity(docs, fit_toxicity(docs, labels)).join(labels, "doc_id").where(held_out(docs["doc_id"]))
     rows = scored.select("toxic", "toxicity.score").where("toxic IS NOT NULL").collect()
-    right = [(r["score"] >= 0.5) == bool(r["toxic"]) for r in rows]
-    assert np.mean(right) > 0.93
+    flagged = {y: np.mean([r["score"] >= 0.5 for r in rows if r["toxic"] == y]) for y in (0, 1)}
+    assert flagged[0] < 0.01
+    assert flagged[1] > 0.75
     assert min(r["score"] for r in rows) >= 0
     assert max(r["score"] for r in rows) <= 1
 
