@@ -7,10 +7,11 @@ three shingles with the smallest hashes are taken and kept in the order of the
 text, repeated shingles being told apart by their number. Texts that are mostly
 alike in content and order agree in one of these samples almost surely.
 
-In a bucket of equal samples every text is aligned with one leader, not with all
-others. Only buckets that still hold several groups get more leaders, four times as
-many each round until all have led, so no link is lost and yet a large group of
-copies costs a few alignments a text.
+In a bucket of equal samples every text is first aligned with one leader, not with
+all others. Where a bucket still holds several groups, the texts outside its main
+one meet ever more distant neighbours, until the bucket is one group or all have
+met. So no link is lost, and yet a large group of copies costs a few alignments a
+text.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from rosterline.operators.clusters import component_labels
 
 #: Words of a shingle and least similarity.
 WORDS, SIMILAR = 5, 0.8
-#: Samples of a text and shingles of a sample: at the least similarity two texts
-#: agree in none of the samples about twice in 10,000 times.
-SAMPLES, SAMPLED = 12, 3
+#: Samples of a text, shingles of a sample, and samples in which candidates agree: at
+#: the least similarity about two in 10,000 pairs agree in fewer.
+SAMPLES, SAMPLED, AGREED = 16, 3, 2
 
 _DRAW = np.random.default_rng(2014)
 _ODD = lambda size: _DRAW.integers(0, 2**63, size, np.uint64) << np.uint64(1) | np.uint64(1)
@@ -174,7 +175,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         ),
         "different-texts",
     )
-    buckets = texts.where("size > 0").select("whole", "size", F.explode("buckets").alias("bucket"))
+    buckets = texts.where("size > 0").select("whole", "size", "buckets", F.explode("buckets").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     turns = Window.partitionBy("bucket").orderBy(F.xxhash64("whole"), "whole")
     open_rows = stage(
@@ -184,21 +185,31 @@ def near_copies(docs: DataFrame) -> DataFrame:
     involved = open_rows.select("whole").distinct().join(texts, "whole").select("whole", "first.*")
     contents = stage(involved.join(keyed, ROW_KEY).dropDuplicates(["whole"]).select("whole", "text"), "candidate-texts")
     leader_texts = contents.select(F.col("whole").alias("leader"), F.col("text").alias("leader_text"))
-    links, led, leading = None, 0, 1
-    while not open_rows.where(F.col("turn") >= max(led, 1)).isEmpty():
-        leaders = open_rows.where(F.col("turn").between(led, leading - 1))
-        pairs = (
-            open_rows.join(leaders.select("bucket", F.struct("whole", "size", "own", "turn").alias("lead")), "bucket")
-            .where((F.col("turn") > F.col("lead.turn")) & (F.col("own") != F.col("lead.own")))
-            .where(F.least("size", "lead.size") >= SIMILAR * F.greatest("size", "lead.size"))
-            .select("whole", F.col("lead.whole").alias("leader"))
-            .distinct()
+    other = F.struct("whole", "size", "buckets", "own").alias("other")
+    alike = (F.least("size", "other.size") >= SIMILAR * F.greatest("size", "other.size")) & (
+        F.size(F.array_intersect("buckets", "other.buckets")) >= AGREED
+    )
+    links, met, reach = None, 0, 1
+    while not open_rows.where(F.col("turn") > met).isEmpty():
+        if met:
+            # All pairs of different groups have a text outside the bucket's main group.
+            main = open_rows.groupBy("bucket").agg(F.mode("own", True).alias("main"), F.max("turn").alias("last"))
+            minor = open_rows.join(main, "bucket").where("own != main")
+            steps = F.sequence(F.lit(met), F.lit(reach - 1))
+            turns = F.concat(F.transform(steps, lambda k: F.col("turn") + k), F.transform(steps, lambda k: F.col("turn") - k))
+            turns = F.filter(turns, lambda t: t.between(0, F.col("last")))
+            meeting = minor.withColumn("turn", F.explode(turns)).join(open_rows.select("bucket", "turn", other), ["bucket", "turn"])
+        else:
+            meeting = open_rows.join(open_rows.where("turn = 0").select("bucket", other), "bucket")
+        pairs = meeting.where((F.col("own") != F.col("other.own")) & alike).select(
+            F.greatest("whole", "other.whole").alias("whole"), F.least("whole", "other.whole").alias("leader")
         )
+        pairs = pairs.distinct()
         found = stage(
             pairs.join(contents, "whole").join(leader_texts, "leader").mapInArrow(_align, "whole bigint, leader bigint"),
             "copy-links",
         )
-        led, leading = leading, 4 * leading
+        met, reach = reach, 4 * reach
         if found.isEmpty():
             continue
         links = found if links is None else links.union(found)
