@@ -97,10 +97,12 @@ def approx_distinct_keys(batch: DataFrame, lg_k: int = 16) -> DataFrame:
     merged map-side, so memory and shuffle do not grow with the number of
     distinct values. Small groups are counted exactly by the sketch.
     """
+    # Sketches ignore empty strings, so every value gets a character before it.
+    filled = lambda name: F.concat(F.lit("."), F.col(name))
     return batch.groupBy("drop_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("username", lg_k)).cast("double").alias("usernames"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("email", lg_k)).cast("double").alias("emails"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(filled("username"), lg_k)).cast("double").alias("usernames"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(filled("email"), lg_k)).cast("double").alias("emails"),
     )
 
 

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.functions.text import MAKE_USERNAME_SQL, make_username_lower_first
 from rosterline.operators import merge
+from rosterline.operators.audit import RunLog
 from rosterline.operators.ids import assign_ids
 from rosterline.operators.users import first_row_per_username, preview_rows, transform_users, with_username
 from rosterline.plans import loads
@@ -87,28 +89,46 @@ def staged_rows(spark: SparkSession, base: str) -> DataFrame:
     return with_username(read_table(spark, base, "person_rows"))
 
 
+@contextmanager
+def _recorded(spark: SparkSession, dag_id: str, run_ts: dt.datetime, work: str, raise_on_failure: bool):
+    """Record a load in the run log under ``work``; a rejected batch raises only if asked to."""
+    log = RunLog(dag_id, run_ts)
+    try:
+        with log.step("load"):
+            yield
+    except merge.BatchRejected:
+        if raise_on_failure:
+            raise
+    finally:
+        log.append_to(spark, f"{work}/audit/etl_metrics")
+
+
 def atomic_load(spark: SparkSession, base: str, run_ts: dt.datetime | None = None,
-                work_dir: str | None = None) -> DataFrame:
-    """Append every staged row all-or-nothing; returns users afterwards."""
+                work_dir: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Append every staged row all-or-nothing; returns users afterwards.
+
+    A rejected batch leaves users as they are and a failed run in the run log.
+    """
     run_ts = run_clock(spark, run_ts)
-    table = users_from_stored(spark, base, _work(spark, work_dir, "atomic-load"))
-    try:
+    work = _work(spark, work_dir, "atomic-load")
+    table = users_from_stored(spark, base, work)
+    with _recorded(spark, "people_atomic_load", run_ts, work, raise_on_failure):
         loads.load_batch_all_or_nothing(staged_rows(spark, base), table, run_ts)
-    except merge.BatchRejected:
-        pass
     return table.read()
 
 
 def insert_if_absent(spark: SparkSession, base: str, run_ts: dt.datetime | None = None,
-                     work_dir: str | None = None) -> DataFrame:
-    """Insert staged rows whose username is free; returns users afterwards."""
+                     work_dir: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Insert staged rows whose username is free; returns users afterwards.
+
+    A rejected batch leaves users as they are and a failed run in the run log.
+    """
     run_ts = run_clock(spark, run_ts)
-    table = users_from_stored(spark, base, _work(spark, work_dir, "insert-if-absent"))
-    try:
+    work = _work(spark, work_dir, "insert-if-absent")
+    table = users_from_stored(spark, base, work)
+    with _recorded(spark, "people_insert_if_absent", run_ts, work, raise_on_failure):
         rows = merge.insert_if_absent(staged_rows(spark, base), table.read(), run_ts)
         table.append(materialize(rows), operation="insert if absent")
-    except merge.BatchRejected:
-        pass
     return table.read()
 
 

@@ -112,7 +112,8 @@ def daily_user_load(
             rec.set(n_records)
         with log.step("transform") as rec:
             # A projection of the checkpointed records: cheap to recompute.
-            batch = transform_users(records, run_ts)
+            # Cut first, so that keys are judged as they will be stored.
+            batch = merge.cut_to_limits(transform_users(records, run_ts))
             rec.set(n_records)
         users = users_table.read()
         if skip_username_conflicts:
@@ -166,7 +167,7 @@ def load_batch_all_or_nothing(
     unchanged.
     """
     users = users_table.read()
-    staged = materialize(batch)
+    staged = materialize(merge.cut_to_limits(batch))
     annotated = checks.annotate_rules(staged, users)
     if not annotated.where(~F.col("valid")).isEmpty():
         raise merge.BatchRejected("batch breaks users rules")
@@ -193,7 +194,7 @@ def load_clean_rows(
     users = users_table.read()
     try:
         with log.step("validate") as rec:
-            annotated = materialize(checks.annotate_rules(batch, users))
+            annotated = materialize(checks.annotate_rules(merge.cut_to_limits(batch), users))
             rec.set(annotated.count())
             if audit_dir:
                 report = checks.quality_report(annotated, users, day_start(run_ts), run_ts)

@@ -27,13 +27,16 @@ def parse_stamp(text: str) -> dt.datetime:
     raise ValueError(f"not a timestamp: {text!r}")
 
 
+def configured_run_ts(spark: SparkSession) -> dt.datetime | None:
+    """The load time that the session names, if any."""
+    configured = spark.conf.get(RUN_TS_CONF, None)
+    return parse_stamp(configured) if configured else None
+
+
 def run_clock(spark: SparkSession, run_ts: dt.datetime | str | None = None) -> dt.datetime:
     """Resolve the run's load time: argument, then session setting, then now."""
     if isinstance(run_ts, dt.datetime):
         return run_ts
     if isinstance(run_ts, str):
         return parse_stamp(run_ts)
-    configured = spark.conf.get(RUN_TS_CONF, None)
-    if configured:
-        return parse_stamp(configured)
-    return now_naive()
+    return configured_run_ts(spark) or now_naive()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rosterline.functions import text
 from rosterline.functions.stamps import day_start, ntz_lit
 from rosterline.operators import analysis, audit, checks, clusters, freshness, runlog, suffix, users
+from rosterline.operators.materialize import materialize
 from rosterline.plans import loads
 from rosterline.plans.runclock import run_clock
 from rosterline.session import new_work_dir
@@ -155,9 +156,18 @@ def check_unique_against_stored(spark: SparkSession, base: str) -> DataFrame:
     return checks.check_unique_against_stored(staged_batch(spark, base), stored_users(spark, base))
 
 
-def quarantine_invalid_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Every staged row marked valid or invalid, naming each broken rule."""
-    return checks.quarantine_invalid_rows(staged_batch(spark, base), stored_users(spark, base))
+def quarantine_invalid_rows(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Every staged row marked valid or invalid, naming each broken rule.
+
+    Valid rows are written to ``<work_dir>/valid``, the others with their reasons
+    to ``<work_dir>/quarantine`` (default: a new folder under the shared one).
+    """
+    work = work_dir or new_work_dir(spark, "quarantine")
+    marked = checks.quarantine_invalid_rows(staged_batch(spark, base), stored_users(spark, base))
+    marked = materialize(marked)
+    marked.where("valid").drop("reasons", "valid").write.parquet(f"{work}/valid")
+    marked.where("NOT valid").drop("valid").write.parquet(f"{work}/quarantine")
+    return marked
 
 
 def reject_reasons_by_drop(spark: SparkSession, base: str) -> DataFrame:

@@ -190,7 +190,7 @@ def csv_header_drift(files: DataFrame) -> DataFrame:
     return parsed.select(
         "file_name",
         F.col("header").alias("header_columns"),
-        F.filter(required, lambda c: ~F.array_contains(F.col("header"), c)).alias("missing_required"),
+        F.filter(required, lambda c: ~F.coalesce(F.array_contains(F.col("header"), c), F.lit(False))).alias("missing_required"),
         F.filter("header", lambda c: ~F.array_contains(known, c)).alias("unknown"),
         F.size("records").cast("bigint").alias("records"),
     )

@@ -44,7 +44,9 @@ class VersionedTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def head(self):
@@ -54,6 +56,12 @@ class VersionedTable:
             return None
         return commits.orderBy(F.col("version").desc()).limit(1).collect()[0] if not commits.isEmpty() else None
 
+    def operation_starting(self, prefix: str) -> str | None:
+        """The operation text of the commit that starts with ``prefix``, if any."""
+        commits = self._commits()
+        row = None if commits is None else commits.where(F.col("operation").startswith(prefix)).first()
+        return row and row["operation"]
+
     def exists(self) -> bool:
         return self.head() is not None
 
