@@ -79,29 +79,43 @@ class EliasFano:
 class WordTokenizer:
     """Encodes texts with the tokenizers library, each word once while it is remembered.
 
-    Only for tokenizers whose tokens never reach across a space or line break.
+    Only for tokenizers that ignore case and whose tokens never reach across a space,
+    a line break, or from a letter to a punctuation mark.
     """
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids of this tokenizer take more than two bytes")
-        self.words: dict[str, bytes] = {}
-        self.split = re.compile("[ \n]+").split
+        self.words: dict[bytes, bytes] = {}
+        self.split = re.compile(b"[ \n]+").split
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, "<u2").tobytes() for f in found]
+
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, ...]:
+        """A word and the marks behind it."""
+        stem = word.rstrip(b".,;:!?")
+        return (stem, word[len(stem) :]) if len(stem) < len(word) and stem[-1:].isalpha() else (word,)
 
     def encode(self, text: str) -> bytes:
+        if "<|" in text:  # special tokens are told apart by case
+            return self._ids([text])[0]
         known = self.words
-        words = self.split(text)
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if len(known) + len(new) > KEPT_WORDS:
+        words = self.split(text.encode().lower())  # of bytes, only ASCII letters change
+        parts = {word: self._parts(word) for word in dict.fromkeys(words) if word not in known}
+        new = [part for part in dict.fromkeys(p for ps in parts.values() for p in ps) if part not in known]
+        if known and len(known) + len(new) > KEPT_WORDS:
             known.clear()
-            new = list(dict.fromkeys(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u2").tobytes()
-        ids = b"".join([known[w] for w in words])
-        for word in new:
-            if len(word) > KEPT_CHARS:
-                del known[word]
+            return self.encode(text)
+        known.update(zip(new, self._ids([part.decode() for part in new]), strict=True))
+        own = {word: b"".join([known[p] for p in ps]) for word, ps in parts.items()}
+        ids = b"".join([own[w] if w in own else known[w] for w in words])
+        for part in new:
+            if len(part) > KEPT_CHARS:
+                del known[part]
         return ids
 
 

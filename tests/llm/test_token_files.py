@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rosterline.llm.token_files import EliasFano, read_token_files, write_token_files
+from rosterline.llm.token_files import EliasFano, WordTokenizer, read_token_files, write_token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -42,6 +42,17 @@ def found(spark, docs, path):
     return sorted(((r["doc_id"], r["start"], np.frombuffer(r["ids"], "<u4").tolist()) for r in rows), key=lambda r: r[1])
 
 
+def test_words_are_encoded_as_in_their_texts():
+    own, library = WordTokenizer(FILE), Tokenizer.from_file(FILE)
+    for text in [
+        "It's HIS, isn't it?! a.b c,d ...x 12.5, \u00c5ngstr\u00f6m; A\u030a. \u03a3\u03a3. \u0130 \u212a!",
+        "<|endoftext|> <|ENDOFTEXT|> word. Word WORD, word\tWORD.\r\n",
+        " . , ..\n\n!",
+    ]:
+        for _ in range(2):
+            assert np.frombuffer(own.encode(text), "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_come_back_in_order(spark, odd_docs, scratch):
     assert found(spark, odd_docs, f"{scratch}/odd") == list(expected(odd_docs))
 
