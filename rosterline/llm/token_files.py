@@ -29,7 +29,7 @@ BLOCK_IDS = 1 << 21
 #: Bits of the unary part between two counts.
 STRETCH = 512
 #: Words kept in a worker's table, and the longest ones worth keeping.
-KEPT_WORDS, KEPT_CHARS = 300_000, 48
+KEPT_WORDS, KEPT_CHARS = 800_000, 48
 
 BLOCKS = (
     "part int, block int, doc_ids array<bigint>, n_ids bigint, ids binary,"
@@ -121,7 +121,8 @@ class WordTokenizer:
 
 @lru_cache(2)
 def tokenizer(file: str) -> WordTokenizer:
-    """The worker's tokenizer for a file."""
+    """The worker's tokenizer for a file; tasks run side by side, so it needs no threads of its own."""
+    environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(file)
 
 
