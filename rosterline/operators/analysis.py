@@ -7,7 +7,7 @@ hot keys are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions.text import (
@@ -192,3 +192,32 @@ def shared_email_people(batch: DataFrame) -> DataFrame:
     per_email = people.groupBy("email").agg(F.count(F.lit(1)).alias("people"), F.sum("n").alias("rows"))
     drops = per_person.select("email", "drop_name").distinct().groupBy("email").agg(F.count(F.lit(1)).alias("drops"))
     return per_email.where(F.col("people") >= 2).join(drops, "email").select("email", "people", "rows", "drops")
+
+
+def sender_rejection_trend(marked: DataFrame, senders: DataFrame) -> DataFrame:
+    """Per sender and drop date: the share of rejected rows beside the sender's earlier share.
+
+    ``marked`` has drop_name and valid per row, ``senders`` names who delivered a
+    drop. The date is the first eight digits of the drop's name. Rows are counted
+    per drop before any join, so a large drop or sender is no burden.
+    """
+    per_drop = marked.groupBy("drop_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum((~F.col("valid")).cast("bigint")).alias("rejected")
+    )
+    listed = senders.groupBy("drop_name").agg(F.min(F.nullif(F.lower(F.trim("sender")), F.lit(""))).alias("sender"))
+    date = F.try_to_timestamp(F.regexp_extract("drop_name", "[0-9]{8}", 0), F.lit("yyyyMMdd")).cast("date")
+    per_date = (
+        per_drop.join(listed, "drop_name", "left")
+        .groupBy("sender", date.alias("drop_date"))
+        .agg(F.sum("rows").alias("rows"), F.sum("rejected").alias("rejected"))
+    )
+    earlier = Window.partitionBy("sender").orderBy(F.col("drop_date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    share = F.sum("rejected").over(earlier) / F.sum("rows").over(earlier)
+    return per_date.select(
+        "sender",
+        "drop_date",
+        "rows",
+        "rejected",
+        (F.col("rejected") / F.col("rows")).alias("rejected_share"),
+        F.when(F.col("drop_date").isNotNull(), share).alias("earlier_share"),
+    )

@@ -176,6 +176,12 @@ def reject_reasons_by_drop(spark: SparkSession, base: str) -> DataFrame:
     return checks.reject_reasons_by_drop(annotated)
 
 
+def sender_rejection_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per sender and drop date, the share of staged rows that would be quarantined, to spot senders that get worse."""
+    marked = checks.annotate_rules(staged_batch(spark, base), stored_users(spark, base))
+    return analysis.sender_rejection_trend(marked, read_table(spark, base, "drop_senders"))
+
+
 def quality_report(spark: SparkSession, base: str, run_ts: dt.datetime | None = None,
                    as_of: dt.date | None = None, target: str | None = None) -> DataFrame:
     """One audit row per load check of the staged batch, appended to the quality results table.
