@@ -28,9 +28,14 @@ from rosterline.operators.clusters import component_labels
 
 #: Words of a shingle and least similarity.
 WORDS, SIMILAR = 5, 0.8
-#: Samples of a text, shingles of a sample, and samples in which candidates agree: at
-#: the least similarity about two in 10,000 pairs agree in fewer.
-SAMPLES, SAMPLED, AGREED = 16, 3, 2
+#: Samples of a text and shingles of a sample: at the least similarity one in 100,000
+#: pairs has no sample in common.
+SAMPLES, SAMPLED = 16, 3
+#: Share of the sampled shingles that candidates have in common. At the least similarity
+#: it is 0.8 with a deviation of 0.06, so about one in 100,000 pairs has less.
+IN_COMMON = 0.54
+#: Factor by which the neighbours that a text meets in a bucket reach further each time.
+STEP = 32
 
 _DRAW = np.random.default_rng(2014)
 _ODD = lambda size: _DRAW.integers(0, 2**63, size, np.uint64) << np.uint64(1) | np.uint64(1)
@@ -86,13 +91,17 @@ def shingles(text: str) -> np.ndarray:
 
 
 def samples(found: np.ndarray) -> np.ndarray:
-    """Order MinHash: a hash of each sample's shingles in the order of the text."""
+    """Order MinHash: a row for each sample with its shingles in the order of the text.
+
+    Every shingle is hashed anew with the sample's number, so that rows can be joined
+    to one list and still be compared sample by sample.
+    """
     if len(found) > SAMPLED:
         places = np.sort(np.argpartition(found * _SEEDS, SAMPLED, axis=1)[:, :SAMPLED], axis=1)
         chosen = found[places]
     else:
         chosen = np.repeat(found[None], SAMPLES, axis=0)
-    return _mix((chosen * _PLACES[: chosen.shape[1]]).sum(1, dtype=np.uint64) + _SEEDS[:, 0])
+    return _mix(chosen + _SEEDS)
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
@@ -136,15 +145,21 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
 def _sketch(batches):
     for batch in batches:
         found = [shingles(t or "") for t in batch["text"].to_pylist()]
-        rows = np.array([samples(f) if len(f) else _SEEDS[:, 0] for f in found], np.uint64).reshape(-1, SAMPLES)
+        drawn = [samples(f) for f in found]
+        buckets = [_mix((d * _PLACES[: d.shape[1]]).sum(1, dtype=np.uint64)).view(np.int64) for d in drawn]
+        picks = [(d.ravel() >> np.uint64(32)).astype(np.uint32).view(np.int32) for d in drawn]
         whole = [
             int((f * _powers(max(17, len(f).bit_length()))[0][: len(f)]).sum(dtype=np.uint64).view(np.int64)) if len(f) else None
             for f in found
         ]
-        ends = pa.array(np.arange(len(found) + 1) * SAMPLES, pa.int32())
-        buckets = pa.ListArray.from_arrays(ends, pa.array(rows.view(np.int64).ravel()))
-        columns = [*[batch[k] for k in ROW_KEY], pa.array(whole, pa.int64()), pa.array(map(len, found), pa.int32()), buckets]
-        yield pa.RecordBatch.from_arrays(columns, [*ROW_KEY, "whole", "size", "buckets"])
+        columns = [
+            *[batch[k] for k in ROW_KEY],
+            pa.array(whole, pa.int64()),
+            pa.array(map(len, found), pa.int32()),
+            pa.array(buckets, pa.list_(pa.int64())),
+            pa.array(picks, pa.list_(pa.int32())),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, [*ROW_KEY, "whole", "size", "buckets", "picks"])
 
 
 def _align(batches):
@@ -166,39 +181,43 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     keyed = with_row_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     sketched = keyed.select(*ROW_KEY, "text").mapInArrow(
-        _sketch, "_row_id bigint, _row_hash bigint, whole bigint, size int, buckets array<bigint>"
+        _sketch, "_row_id bigint, _row_hash bigint, whole bigint, size int, buckets array<bigint>, picks array<int>"
     )
     rows = stage(sketched.withColumn("whole", F.coalesce("whole", "_row_hash")), "sketches")
     texts = stage(
         rows.groupBy("whole").agg(
-            F.min(F.struct(*ROW_KEY)).alias("first"), F.min("size").alias("size"), F.min("buckets").alias("buckets")
+            F.min(F.struct(*ROW_KEY)).alias("first"), *[F.min(c).alias(c) for c in ("size", "buckets", "picks")]
         ),
         "different-texts",
     )
-    buckets = texts.where("size > 0").select("whole", "size", "buckets", F.explode("buckets").alias("bucket"))
+    buckets = texts.where("size > 0").select("whole", "size", "picks", F.posexplode("buckets").alias("sample", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     turns = Window.partitionBy("bucket").orderBy(F.xxhash64("whole"), "whole")
     open_rows = stage(
-        buckets.join(shared, "bucket").withColumns({"own": F.col("whole"), "turn": F.row_number().over(turns) - 1}),
+        buckets.join(shared, "bucket").withColumns({"own": F.col("whole"), "main": F.lit(None).cast("bigint"), "turn": F.row_number().over(turns) - 1}),
         "shared-buckets",
     )
     involved = open_rows.select("whole").distinct().join(texts, "whole").select("whole", "first.*")
     contents = stage(involved.join(keyed, ROW_KEY).dropDuplicates(["whole"]).select("whole", "text"), "candidate-texts")
     leader_texts = contents.select(F.col("whole").alias("leader"), F.col("text").alias("leader_text"))
-    other = F.struct("whole", "size", "buckets", "own").alias("other")
-    alike = (F.least("size", "other.size") >= SIMILAR * F.greatest("size", "other.size")) & (
-        F.size(F.array_intersect("buckets", "other.buckets")) >= AGREED
+    other = F.struct("whole", "size", "picks", "own").alias("other")
+    sampled = lambda picks, k: F.slice(picks, k * F.least("size", F.lit(SAMPLED)) + 1, SAMPLED)
+    met_before = F.exists(
+        F.slice(F.array(*map(F.lit, range(SAMPLES))), 1, F.col("sample")),
+        lambda k: sampled("picks", k) == sampled("other.picks", k),
+    )
+    alike = (
+        (F.least("size", "other.size") >= SIMILAR * F.greatest("size", "other.size"))
+        & (F.size(F.array_intersect("picks", "other.picks")) >= IN_COMMON * F.least(F.size("picks"), F.size("other.picks")))
+        & ~met_before
     )
     links, met, reach = None, 0, 1
     while not open_rows.where(F.col("turn") > met).isEmpty():
         if met:
             # All pairs of different groups have a text outside the bucket's main group.
-            main = open_rows.groupBy("bucket").agg(F.mode("own", True).alias("main"), F.max("turn").alias("last"))
-            minor = open_rows.join(main, "bucket").where("own != main")
-            steps = F.sequence(F.lit(met), F.lit(reach - 1))
-            turns = F.concat(F.transform(steps, lambda k: F.col("turn") + k), F.transform(steps, lambda k: F.col("turn") - k))
-            turns = F.filter(turns, lambda t: t.between(0, F.col("last")))
-            meeting = minor.withColumn("turn", F.explode(turns)).join(open_rows.select("bucket", "turn", other), ["bucket", "turn"])
+            others = open_rows.select("bucket", other, F.col("turn").alias("other_turn"))
+            apart = F.abs(F.col("turn") - F.col("other_turn"))
+            meeting = open_rows.where("NOT own <=> main").join(others, "bucket").where((apart >= met) & (apart < reach))
         else:
             meeting = open_rows.join(open_rows.where("turn = 0").select("bucket", other), "bucket")
         pairs = meeting.where((F.col("own") != F.col("other.own")) & alike).select(
@@ -209,15 +228,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
             pairs.join(contents, "whole").join(leader_texts, "leader").mapInArrow(_align, "whole bigint, leader bigint"),
             "copy-links",
         )
-        met, reach = reach, 4 * reach
+        met, reach = reach, STEP * reach
         if found.isEmpty():
             continue
         links = found if links is None else links.union(found)
         groups = component_labels(links.select(F.col("whole").alias("ek"), F.col("leader").alias("uk")))
         groups = groups.select(F.col("key").alias("whole"), F.col("lab").alias("label"))
-        labelled = open_rows.drop("own").join(groups, "whole", "left").withColumn("own", F.coalesce("label", "whole"))
-        several = labelled.groupBy("bucket").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a < b")
-        open_rows = stage(labelled.drop("label").join(several.select("bucket"), "bucket"), "open-buckets")
+        labelled = open_rows.drop("own", "main").join(groups, "whole", "left").withColumn("own", F.coalesce("label", "whole"))
+        several = (
+            labelled.groupBy("bucket")
+            .agg(F.mode("own", True).alias("main"), F.min("own").alias("a"), F.max("own").alias("b"))
+            .where("a < b")
+        )
+        open_rows = stage(labelled.drop("label").join(several.select("bucket", "main"), "bucket"), "open-buckets")
     if links is None:
         grouped = rows.withColumn("own", F.col("whole"))
     else:
