@@ -60,8 +60,28 @@ def _by_group(rows: DataFrame, compare: Callable, schema: str) -> DataFrame:
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, schema)
 
 
+def _forest(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the row it hangs from, or -1.
+
+    These links alone connect all that the matrix connects.
+    """
+    above = np.full(len(linked), -1)
+    left = linked.any(1)
+    while left.any():
+        reached = np.flatnonzero(left)[:1]
+        left[reached] = False
+        while len(reached):
+            open_rows = np.flatnonzero(left)
+            meets = linked[np.ix_(reached, open_rows)]
+            met = meets.any(0)
+            above[open_rows[met]] = reached[meets.argmax(0)[met]]
+            reached = open_rows[met]
+            left[reached] = False
+    return above
+
+
 def _nearest(batches):
-    """The nearest members of each group's members, and the smallest linked one."""
+    """The nearest members of each group's members, and links that connect all linked ones."""
     kind = pa.list_(pa.struct([("cosine", pa.float64()), ("id", pa.int64())]))
     out = [[], [], []]
 
@@ -78,10 +98,10 @@ def _nearest(batches):
         np.fill_diagonal(cosines, -2)
         k = min(NEIGHBOURS, len(ids) - 1)
         best = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        linked = np.where(cosines >= LINKED, ids[None], 2**63 - 1).min(1)
+        above = _forest(cosines >= LINKED)
         for i, near in enumerate(best):
             out[0].append(ids[i])
-            out[1].append(linked[i] if linked[i] < 2**63 - 1 else None)
+            out[1].append(ids[above[i]] if above[i] >= 0 else None)
             out[2].append([{"cosine": c, "id": n} for c, n in zip(cosines[i, near].tolist(), ids[near].tolist(), strict=True)])
         if len(out[0]) > 5000:
             yield written()

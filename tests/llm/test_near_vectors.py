@@ -1,5 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
+from rosterline.llm import near_vectors
 from rosterline.llm.near_vectors import link_vectors
 
 
@@ -45,3 +47,12 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 def test_no_rows(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
+
+
+def test_a_chain_in_one_group_stays_connected():
+    turns = {1: 0, 4: 20, 3: 40, 2: 60, 9: 180}  # degrees; up to 25 apart are linked
+    vectors = [[np.cos(np.radians(t)), np.sin(np.radians(t))] for t in turns.values()]
+    group = pa.RecordBatch.from_pydict({"group": [7] * 5, "id": list(turns), "embedding": vectors})
+    found = pa.Table.from_batches(near_vectors._nearest(iter([group]))).to_pylist()
+    links = {tuple(sorted((r["id"], r["linked"]))) for r in found if r["linked"] is not None}
+    assert links == {(1, 4), (3, 4), (2, 3)}
