@@ -2,17 +2,15 @@
 
 Every vector keeps a short list of its nearest neighbours. The lists start from
 groups of vectors on the same side of random planes and are refined by comparing
-the neighbours of each vector with one another. Lists that fill up with links are
-too short, so vectors connected over any links are afterwards compared in full,
-block by block, which gives each vector all its links in its component. A sample
-compared with all vectors audits the recall; while it is too low, more planes are
-drawn and the lists refined again.
+the neighbours of each vector with one another. Vectors connected over any links are afterwards compared in
+full, block by block, which gives each vector all its links in its component. A sample
+compared with all vectors audits the recall; while it is too low, more planes are drawn and the lists refined again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil, log2
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +22,9 @@ from rosterline.operators.clusters import component_labels
 
 #: Least cosine of a link, and neighbours in a list.
 LINKED, NEIGHBOURS = 0.9, 8
-#: Sets of random planes a pass, refinements a pass, and vectors compared at once.
+#: Least sets of random planes a pass, refinements a pass, and vectors compared at once.
 PLANES, REFINED, BLOCK = 4, 2, 512
-#: Vectors in the audit, the recall asked for, and passes at most.
+#: Vectors of each size of component in the audit, the recall asked for, and passes at most.
 AUDITED, RECALL, PASSES = 400, 0.97, 4
 
 NEAR = "id bigint, linked bigint, near array<struct<cosine:double,id:bigint>>"
@@ -122,7 +120,7 @@ def _count_links(batches):
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ copies)], ["id", "n"])
 
 
-def _sides(vectors: DataFrame, seed: int, bits: int) -> DataFrame:
+def _sides(vectors: DataFrame, seed: int, sets: int, bits: int) -> DataFrame:
     """Each vector's group for each set of random planes."""
 
     def sides(batches):
@@ -130,10 +128,10 @@ def _sides(vectors: DataFrame, seed: int, bits: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             size = len(batch["embedding"][0])
-            planes = np.random.default_rng([seed, size]).normal(size=(size, PLANES * bits))
-            above = (_matrix(batch["embedding"]) @ planes > 0).reshape(-1, PLANES, bits)
-            codes = above @ (1 << np.arange(bits, dtype=np.int64)) * PLANES + np.arange(PLANES)
-            ends = pa.array(np.arange(batch.num_rows + 1) * PLANES, pa.int32())
+            planes = np.random.default_rng([seed, size]).normal(size=(size, sets * bits))
+            above = (_matrix(batch["embedding"]) @ planes > 0).reshape(-1, sets, bits)
+            codes = above @ (1 << np.arange(bits, dtype=np.int64)) * sets + np.arange(sets)
+            ends = pa.array(np.arange(batch.num_rows + 1) * sets, pa.int32())
             yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(ends, pa.array(codes.ravel()))], ["id", "sides"])
 
     return vectors.select("id", "embedding").mapInArrow(sides, "id bigint, sides array<bigint>").select(
@@ -141,27 +139,64 @@ def _sides(vectors: DataFrame, seed: int, bits: int) -> DataFrame:
     )
 
 
-def _audit(vectors: DataFrame, seed: int) -> DataFrame:
-    """All links of a few vectors chosen by a hash: (id, linked)."""
-    few = vectors.orderBy(F.xxhash64(F.lit(seed), "id")).limit(AUDITED).select("id", "embedding").toArrow()
-    ids, sample = few["id"].to_numpy(), _matrix(few["embedding"].combine_chunks())
+def _with_components(vectors: DataFrame, edges: DataFrame) -> DataFrame:
+    """``vectors`` with the component that ``edges`` put them in: the smallest id, their own if alone."""
+    labels = component_labels(edges.select(F.col("id").alias("ek"), F.col("linked").alias("uk")))
+    joined = vectors.drop("component").join(labels.select(F.col("key").alias("id"), F.col("lab").alias("component")), "id", "left")
+    return stage(joined.withColumn("component", F.coalesce("component", "id")), "vector-components")
+
+
+def _links_of(vectors: DataFrame, few: pa.Table) -> DataFrame:
+    """All links of a ``few`` vectors, counted by the component they lead to.
+
+    Returns id, linked (one vector of that component), n (links) and known (whether
+    it is the component of the vector itself).
+    """
+    ids, own, sample = few["id"].to_numpy(), few["component"].to_numpy(), _matrix(few["embedding"].combine_chunks())
 
     def compare(batches):
         for batch in batches:
-            if batch.num_rows:
-                a, b = np.nonzero(_matrix(batch["embedding"]) @ sample.T >= LINKED)
-                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(a)), pa.array(ids[b])], ["id", "linked"])
+            for at in range(0, batch.num_rows, BLOCK):
+                rows = batch.slice(at, BLOCK)
+                others, components = rows["id"].to_numpy(), rows["component"].to_numpy()
+                linked = (_matrix(rows["embedding"]) @ sample.T >= LINKED) & (others[:, None] != ids)
+                a, b = np.nonzero(linked)
+                different, place = np.unique(components, return_inverse=True)
+                _, first, n = np.unique(b * len(different) + place[a], return_index=True, return_counts=True)
+                a, b = a[first], b[first]
+                columns = [pa.array(ids[b]), pa.array(others[a]), pa.array(n, pa.int64()), pa.array(components[a] == own[b])]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "linked", "n", "known"])
 
-    return vectors.select("id", "embedding").mapInArrow(compare, "id bigint, linked bigint").where("id != linked")
+    return vectors.select("id", "component", "embedding").mapInArrow(compare, "id bigint, linked bigint, n bigint, known boolean")
+
+
+def _audit(vectors: DataFrame, seed: int) -> tuple[float, DataFrame]:
+    """Recall of the links, and the links that are missing, of vectors chosen by a hash.
+
+    Every vector counts alike, however many links it has. Vectors of small, middling
+    and large components are audited apart; the recall is that of the worst of them.
+    """
+    members = vectors.groupBy("component").agg(F.count("*").alias("members"))
+    crowd = F.when(F.col("members") <= NEIGHBOURS, 0).when(F.col("members") <= BLOCK, 1).otherwise(2)
+    sized = vectors.join(members, "component").select("id", "component", "embedding", crowd.alias("crowd"))
+    few = [sized.where(F.col("crowd") == c).orderBy(F.xxhash64(F.lit(seed), "id")).limit(AUDITED).toArrow() for c in range(3)]
+    links = stage(_links_of(vectors, pa.concat_tables(few)), "audited-links")
+    shares = links.groupBy("id").agg((F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)) / F.sum("n")).alias("share"))
+    share = {r["id"]: r["share"] for r in shares.collect()}
+    found = [[share[i] for i in f["id"].to_pylist() if i in share] for f in few]
+    return min((sum(f) / len(f) for f in found if f), default=1.0), links.where("NOT known").select("id", "linked")
 
 
 def _link_one_length(vectors: DataFrame) -> DataFrame:
     """Links of different vectors of one length: id, n (links) and component."""
     count = vectors.count()
     bits = max(1, ceil(log2(max(2, count / (BLOCK / 4)))))
+    # So many sets of planes that a pair at the least cosine shares a side as surely as the recall asks.
+    planes = max(PLANES, ceil(log(1 - RECALL) / log(1 - (1 - acos(LINKED) / pi) ** bits)))
+    vectors = vectors.withColumn("component", F.col("id"))
     near, edges, done = None, None, 0
     while True:
-        sides = stage(_sides(vectors, done, bits), "vector-sides")
+        sides = stage(_sides(vectors, done, planes, bits), "vector-sides")
         crowded = sides.groupBy("side").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
         # Crowded sides are dealt out over blocks by a hash.
         groups = sides.join(crowded, "side").select("id", F.xxhash64("side", F.pmod(F.xxhash64("id", "side"), "blocks")).alias("group"))
@@ -180,15 +215,13 @@ def _link_one_length(vectors: DataFrame) -> DataFrame:
             best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))), asc=False), 1, NEIGHBOURS)
             near = stage(listed.groupBy("id").agg(best.alias("near")), "nearest-vectors")
         done += 1
-        labels = component_labels(edges.select(F.col("id").alias("ek"), F.col("linked").alias("uk")))
-        label = lambda name: labels.select(F.col("key").alias(name), F.col("lab").alias(f"{name}_lab"))
-        audit = _audit(vectors, done).join(label("id"), "id", "left").join(label("linked"), "linked", "left")
-        audit = stage(audit.withColumn("known", F.coalesce(F.col("id_lab") == F.col("linked_lab"), F.lit(False))), "audited-links")
-        known, all_links = audit.agg(F.coalesce(F.sum(F.col("known").cast("int")), F.lit(0)), F.count("*")).first()
-        if known >= RECALL * all_links or done == PASSES:
+        vectors = _with_components(vectors, edges)
+        recall, missing = _audit(vectors, done)
+        if recall >= RECALL or done == PASSES:
             break
-        edges = edges.union(audit.select("id", "linked"))
-    members = stage(labels.select(F.col("key").alias("id"), F.col("lab").alias("component")).join(vectors, "id"), "linked-vectors")
+        edges = edges.union(missing)
+    several = vectors.groupBy("component").agg(F.count("*").alias("members")).where("members > 1").select("component")
+    members = stage(vectors.join(several, "component"), "linked-vectors")
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     meets = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(

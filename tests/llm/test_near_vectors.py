@@ -52,7 +52,22 @@ def test_no_rows(spark):
 def test_a_chain_in_one_group_stays_connected():
     turns = {1: 0, 4: 20, 3: 40, 2: 60, 9: 180}  # degrees; up to 25 apart are linked
     vectors = [[np.cos(np.radians(t)), np.sin(np.radians(t))] for t in turns.values()]
-    group = pa.RecordBatch.from_pydict({"group": [7] * 5, "id": list(turns), "embedding": vectors})
+    group = pa.RecordBatch.from_pydict({"group": [7] * 5, "id": list(turns), "component": list(turns), "embedding": vectors})
     found = pa.Table.from_batches(near_vectors._nearest(iter([group]))).to_pylist()
     links = {tuple(sorted((r["id"], r["linked"]))) for r in found if r["linked"] is not None}
     assert links == {(1, 4), (3, 4), (2, 3)}
+
+
+def pairs_around(draw, count, size):
+    """``count`` random directions, each twice and almost the same."""
+    centres = draw.normal(size=(count, size))
+    return np.repeat(centres, 2, axis=0) + draw.normal(size=(2 * count, size)) * 0.05
+
+
+def test_a_large_group_does_not_hide_missing_links(spark):
+    draw = np.random.default_rng(5)
+    vectors = [*(np.ones(24) + draw.normal(size=(300, 24)) * 0.05), *pairs_around(draw, 10, 24)]
+    rows = [(i, 0 if i < 300 else i, v.tolist()) for i, v in enumerate(vectors)]
+    recall, missing = near_vectors._audit(spark.createDataFrame(rows, "id bigint, component bigint, embedding array<double>"), 1)
+    assert recall == 0
+    assert {tuple(sorted(r)) for r in missing.collect()} == {(i, i + 1) for i in range(300, 320, 2)}
