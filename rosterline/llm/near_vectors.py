@@ -4,7 +4,8 @@ Every vector keeps a short list of its nearest neighbours. The lists start from
 groups of vectors on the same side of random planes and are refined by comparing
 the neighbours of each vector with one another. Vectors connected over any links are afterwards compared in
 full, block by block, which gives each vector all its links in its component. A sample
-compared with all vectors audits the recall; while it is too low, more planes are drawn and the lists refined again.
+compared with all vectors audits the recall; while it is too low, more planes are drawn and the lists refined again. If that does not end, all
+vectors are compared with one another.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from rosterline.operators.clusters import component_labels
 LINKED, NEIGHBOURS = 0.9, 8
 #: Least sets of random planes a pass, refinements a pass, and vectors compared at once.
 PLANES, REFINED, BLOCK = 4, 2, 512
-#: Vectors of each size of component in the audit, the recall asked for, and passes at most.
+#: Vectors of each size of component in the audit, the recall asked for, and passes
+#: before all vectors are compared.
 AUDITED, RECALL, PASSES = 400, 0.97, 4
 
 NEAR = "id bigint, linked bigint, near array<struct<cosine:double,id:bigint>>"
@@ -187,6 +189,20 @@ def _audit(vectors: DataFrame, seed: int) -> tuple[float, DataFrame]:
     return min((sum(f) / len(f) for f in found if f), default=1.0), links.where("NOT known").select("id", "linked")
 
 
+def _missing_links(vectors: DataFrame) -> DataFrame:
+    """Links between different components, from comparing all vectors block by block."""
+    parts = ceil(vectors.count() / (16 * BLOCK))
+    part = F.pmod(F.xxhash64("id"), F.lit(parts))
+    found = None
+    for i in range(parts):
+        few = vectors.where(part == i).select("id", "component", "embedding").toArrow()
+        if few.num_rows:
+            # Each pair once: with the vectors of this part and of those after it.
+            links = stage(_links_of(vectors.where(part >= i), few).where("NOT known").select("id", "linked"), "missing-links")
+            found = links if found is None else found.union(links)
+    return found
+
+
 def _link_one_length(vectors: DataFrame) -> DataFrame:
     """Links of different vectors of one length: id, n (links) and component."""
     count = vectors.count()
@@ -217,9 +233,14 @@ def _link_one_length(vectors: DataFrame) -> DataFrame:
         done += 1
         vectors = _with_components(vectors, edges)
         recall, missing = _audit(vectors, done)
-        if recall >= RECALL or done == PASSES:
-            break
         edges = edges.union(missing)
+        whole = recall >= RECALL
+        if whole or done == PASSES:
+            break
+    if not missing.isEmpty():
+        vectors = _with_components(vectors, edges)
+    if not whole:
+        vectors = _with_components(vectors, edges.union(_missing_links(vectors)))
     several = vectors.groupBy("component").agg(F.count("*").alias("members")).where("members > 1").select("component")
     members = stage(vectors.join(several, "component"), "linked-vectors")
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -71,3 +71,12 @@ def test_a_large_group_does_not_hide_missing_links(spark):
     recall, missing = near_vectors._audit(spark.createDataFrame(rows, "id bigint, component bigint, embedding array<double>"), 1)
     assert recall == 0
     assert {tuple(sorted(r)) for r in missing.collect()} == {(i, i + 1) for i in range(300, 320, 2)}
+
+
+def test_all_vectors_are_compared_if_the_search_fails(spark, monkeypatch):
+    alone = lambda vectors, *_: vectors.select("id", vectors["id"].alias("side"))
+    monkeypatch.setattr(near_vectors, "_sides", alone)
+    monkeypatch.setattr(near_vectors, "PASSES", 1)
+    rows = [(i, v.tolist()) for i, v in enumerate(pairs_around(np.random.default_rng(6), 1000, 24))]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in found} == by_hand(rows)
