@@ -2,9 +2,12 @@
 
 Every vector keeps a short list of its nearest neighbours. The lists start from
 groups of vectors on the same side of random planes and are refined by comparing
-the neighbours of each vector with one another. Vectors connected over any links are afterwards compared in
+the neighbours of each vector with one another. A list that fills up with links goes
+on with the nearest vectors outside the component found so far, so that links between
+dense groups are seen. Vectors connected over any links are afterwards compared in
 full, block by block, which gives each vector all its links in its component. A sample
-compared with all vectors audits the recall; while it is too low, more planes are drawn and the lists refined again. If that does not end, all
+compared with all vectors audits the recall; while it is too low or lists are still
+full, more planes are drawn and the lists refined again. If that does not end, all
 vectors are compared with one another.
 """
 
@@ -15,7 +18,7 @@ from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.llm.tables import read_corpus, stage
@@ -29,7 +32,7 @@ PLANES, REFINED, BLOCK = 4, 2, 512
 #: before all vectors are compared.
 AUDITED, RECALL, PASSES = 400, 0.97, 4
 
-NEAR = "id bigint, linked bigint, near array<struct<cosine:double,id:bigint>>"
+NEAR = "id bigint, linked bigint, near array<struct<cosine:double,id:bigint,outside:boolean>>"
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -82,7 +85,7 @@ def _forest(linked: np.ndarray) -> np.ndarray:
 
 def _nearest(batches):
     """The nearest members of each group's members, and links that connect all linked ones."""
-    kind = pa.list_(pa.struct([("cosine", pa.float64()), ("id", pa.int64())]))
+    kind = pa.list_(pa.struct([("cosine", pa.float64()), ("id", pa.int64()), ("outside", pa.bool_())]))
     out = [[], [], []]
 
     def written():
@@ -96,19 +99,42 @@ def _nearest(batches):
         rows = _matrix(group["embedding"].combine_chunks())
         cosines = rows @ rows.T
         np.fill_diagonal(cosines, -2)
-        k = min(NEIGHBOURS, len(ids) - 1)
-        best = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         above = _forest(cosines >= LINKED)
-        for i, near in enumerate(best):
+        components = group["component"].to_numpy()
+        outside = components[:, None] != components
+        k = min(NEIGHBOURS, len(ids) - 1)
+        chosen = np.zeros(cosines.shape, bool)
+        for seen in [cosines] if outside.sum() == outside.size - len(ids) else [cosines, np.where(outside, cosines, -2)]:
+            np.put_along_axis(chosen, np.argpartition(-seen, k - 1, axis=1)[:, :k], True, axis=1)
+        np.fill_diagonal(chosen, False)
+        for i, row in enumerate(chosen):
+            near = np.flatnonzero(row)
             out[0].append(ids[i])
             out[1].append(ids[above[i]] if above[i] >= 0 else None)
-            out[2].append([{"cosine": c, "id": n} for c, n in zip(cosines[i, near].tolist(), ids[near].tolist(), strict=True)])
+            listed = zip(cosines[i, near].round(9).tolist(), ids[near].tolist(), outside[i, near].tolist(), strict=True)
+            out[2].append([{"cosine": c, "id": n, "outside": o} for c, n, o in listed])
         if len(out[0]) > 5000:
             yield written()
             out = [[], [], []]
     yield written()
 
 
+def _full(near: str) -> Column:
+    """Whether links outside the vector's component fill its list, so that more may follow."""
+    return F.size(F.filter(near, lambda n: n["outside"] & (n["cosine"] >= LINKED))) >= NEIGHBOURS
+
+
+def _nearest_of_all(listed: DataFrame) -> DataFrame:
+    """One list for each vector from those of its groups.
+
+    A list full of links goes on with the nearest vectors outside the component.
+    """
+    ranked = listed.groupBy("id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))), asc=False).alias("all"))
+    nearest, outside = F.slice("all", 1, NEIGHBOURS), F.slice(F.filter("all", lambda n: n["outside"]), 1, NEIGHBOURS)
+    full = F.size(F.filter(nearest, lambda n: n["cosine"] >= LINKED)) >= NEIGHBOURS
+    return ranked.select("id", F.when(full, F.array_union(nearest, outside)).otherwise(nearest).alias("near"))
+
+
 def _count_links(batches):
     """Links between the two blocks of each group, counted for the vectors of both."""
     for group in _groups(batches):
@@ -217,24 +243,26 @@ def _link_one_length(vectors: DataFrame) -> DataFrame:
         # Crowded sides are dealt out over blocks by a hash.
         groups = sides.join(crowded, "side").select("id", F.xxhash64("side", F.pmod(F.xxhash64("id", "side"), "blocks")).alias("group"))
         for refined in range(REFINED + 1):
-            if refined:
+            if near is not None:
                 pairs = near.select(F.col("id").alias("group"), F.explode("near.id").alias("id"))
                 back = pairs.select(F.col("id").alias("group"), F.col("group").alias("id"))
                 own = near.select(F.col("id").alias("group"), "id")
                 few = F.pmod(F.xxhash64("id", "group"), F.greatest(F.lit(1), F.floor(F.col("n") / NEIGHBOURS))) == 0
                 popular = back.groupBy("group").agg(F.count("*").alias("n"))
-                groups = pairs.union(own).union(back.join(popular, "group").where(few).select("group", "id")).distinct()
-            found = stage(_by_group(groups.join(vectors, "id").select("group", "id", "embedding"), _nearest, NEAR), "near-vectors")
+                listed = pairs.union(own).union(back.join(popular, "group").where(few).select("group", "id")).distinct()
+                groups = listed if refined else groups.union(listed.select("id", F.xxhash64("group", F.lit("list"))))
+            compared = groups.join(vectors, "id").select("group", "id", "component", "embedding")
+            found = stage(_by_group(compared, _nearest, NEAR), "near-vectors")
             links = found.where("linked IS NOT NULL").select("id", "linked").distinct()
             edges = links if edges is None else edges.union(links)
-            listed = found.select("id", "near") if near is None else found.select("id", "near").union(near)
-            best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))), asc=False), 1, NEIGHBOURS)
-            near = stage(listed.groupBy("id").agg(best.alias("near")), "nearest-vectors")
+            # Neighbours of an earlier pass are compared again, with the components known now.
+            listed = found.select("id", "near").union(near) if refined else found.select("id", "near")
+            near = stage(_nearest_of_all(listed), "nearest-vectors")
         done += 1
         vectors = _with_components(vectors, edges)
         recall, missing = _audit(vectors, done)
         edges = edges.union(missing)
-        whole = recall >= RECALL
+        whole = recall >= RECALL and near.where(_full("near")).isEmpty()
         if whole or done == PASSES:
             break
     if not missing.isEmpty():

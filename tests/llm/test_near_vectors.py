@@ -80,3 +80,18 @@ def test_all_vectors_are_compared_if_the_search_fails(spark, monkeypatch):
     rows = [(i, v.tolist()) for i, v in enumerate(pairs_around(np.random.default_rng(6), 1000, 24))]
     found = link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in found} == by_hand(rows)
+
+
+def test_links_between_dense_groups(spark):
+    draw = np.random.default_rng(7)
+    vectors = list(draw.normal(size=(3000, 32)))
+    for _ in range(60):
+        a, b = np.linalg.qr(draw.normal(size=(32, 2)))[0].T
+        # Two groups 28 degrees apart, linked only by one vector of each that is nearer.
+        for turn in [0] * 12 + [1.5, 26.5] + [28] * 12:
+            vectors.append(a * np.cos(np.radians(turn)) + b * np.sin(np.radians(turn)) + draw.normal(size=32) * 0.0005)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    expected = by_hand(rows)
+    wrong = [r["vec_id"] for r in found if (r["n_links"], r["component_id"], r["kept"]) != expected[r["vec_id"]]]
+    assert not wrong
