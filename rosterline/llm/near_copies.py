@@ -179,11 +179,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     over others. Texts without words, NULL ones too, are copies only if they are
     equal. Documents without an id come first. Other columns are left out.
     """
-    keyed = with_row_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    # The key comes from the text as it is, so that it names the row of ``docs``.
+    keyed = with_row_key(docs.select("doc_id", "text")).withColumn("text", F.coalesce("text", F.lit("")))
     sketched = keyed.select(*ROW_KEY, "text").mapInArrow(
         _sketch, "_row_id bigint, _row_hash bigint, whole bigint, size int, buckets array<bigint>, picks array<int>"
     )
-    rows = stage(sketched.withColumn("whole", F.coalesce("whole", "_row_hash")), "sketches")
+    no_text, empty = F.xxhash64(F.lit(None).cast("string")), F.xxhash64(F.lit(""))
+    wordless = F.when(F.col("_row_hash") == no_text, empty).otherwise(F.col("_row_hash"))
+    rows = stage(sketched.withColumn("whole", F.coalesce("whole", wordless)), "sketches")
     texts = stage(
         rows.groupBy("whole").agg(
             F.min(F.struct(*ROW_KEY)).alias("first"), *[F.min(c).alias(c) for c in ("size", "buckets", "picks")]

@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_near_copies, run
 
 
 def test_stages_keep_clean_documents(spark, sf01):
@@ -26,3 +26,9 @@ def test_odd_rows_and_no_rows(spark, odd_docs, no_docs, sf001):
         for _, step in STAGES:
             docs = step(spark, docs, sf001)
         docs.collect()
+
+
+def test_one_document_without_text_stays(spark, sf001):
+    rows = [(1, None), (2, ""), (3, None), (4, "a text with a few words")]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), sf001)
+    assert sorted(map(tuple, kept.collect())) == [(1, None), (4, "a text with a few words")]
