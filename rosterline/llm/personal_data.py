@@ -4,7 +4,9 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found twice:
 in the text as it is, and in a copy in which look-alike letters, spelled digits
 and written-out "at" and "dot" are put back. The copy keeps the place that each
 of its characters came from, so what is found there is reported where it stands
-in the source.
+in the source. Before a name with real dots only, "at" counts if the word before it
+has a digit or a mark as mailboxes do: "eva at example.com" reads like "look at
+example.com" and is not reported.
 """
 
 from __future__ import annotations
@@ -43,11 +45,15 @@ _PLAIN |= {chr(zero + i): str(i) for zero in (0x0660, 0x06F0, 0x0966) for i in r
 _ODD = re.compile(f"[{re.escape(''.join(_PLAIN) + INVISIBLE)}]")
 _DIGIT = "|".join(DIGITS)
 _DISGUISE = re.compile(
-    rf"""(?P<at>\s?[\[({{<]\s?(?:at|@)\s?[\])}}>]\s?|(?<=\w)\sat\s(?=[\w-]+(?:\s?[\[({{<]\s?dot|\sdot\s)))
+    rf"""(?P<at>\s?[\[({{<]\s?(?:at|@)\s?[\])}}>]\s?|(?<=\w)\sat\s(?=[\w-]+(?:\.[\w-]+)*(?:\s?[\[({{<]\s?dot|\sdot\s)))
+    |(?P<named>(?<=\w)\sat\s(?=[a-z0-9-]+\.[a-z]))
     |(?P<dot>\s?[\[({{<]\s?(?:dot|\.)\s?[\])}}>]\s?|(?<=\w)\sdot\s(?=\w))
     |(?P<digits>(?:\bplus[\s-]+)?\b(?:{_DIGIT})(?:[\s-]+(?:{_DIGIT}))+\b)""",
     re.IGNORECASE | re.VERBOSE,
 )
+#: The end of a text whose last word is a mailbox rather than a plain word: jan.novak, eva_k, eva77.
+_MAILBOX = re.compile(r"(?<![\w.+%-])[a-z][\w.+%-]*(?:[._+%][\w+%-]*\w|[0-9])$", re.IGNORECASE)
+_AT_NAME = re.compile(r"\w at [a-z0-9-]+\.[a-z]", re.IGNORECASE)
 _BRACKETED = re.compile(r"[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]", re.IGNORECASE)
 
 
@@ -83,7 +89,7 @@ def find_plain(text: str) -> list[tuple[int, int, int]]:
 
 def _rewrite(m: re.Match) -> str:
     if m["digits"] is None:
-        return "@" if m["at"] else "."
+        return "@" if m["at"] or m["named"] else "."
     words = re.split(r"[\s-]+", m[0].lower())
     return "".join("+" if w == "plus" else str(DIGITS.index(w)) for w in words)
 
@@ -99,8 +105,9 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
     seen = text.translate({ord(a): b for a, b in _PLAIN.items()}) if changes else text
     lower = seen.lower() if len(seen.lower()) == len(seen) else seen
     spelled = sum(word in lower for word in DIGITS) > 1 or any(f"{w} {w}" in lower for w in DIGITS)
-    if spelled or " dot " in lower or _BRACKETED.search(seen):
-        written = [(m.start(), m.end(), _rewrite(m)) for m in _DISGUISE.finditer(seen)]
+    if spelled or " dot " in lower or _BRACKETED.search(seen) or (" at " in lower and _AT_NAME.search(seen)):
+        mailbox = lambda end: _MAILBOX.search(seen[max(0, end - 64) : end])
+        written = [(m.start(), m.end(), _rewrite(m)) for m in _DISGUISE.finditer(seen) if not m["named"] or mailbox(m.start())]
         starts = [w[0] for w in written]
         inside = lambda at: (i := bisect_right(starts, at)) and at < written[i - 1][1]
         changes = sorted([c for c in changes if not inside(c[0])] + written)

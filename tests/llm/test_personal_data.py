@@ -43,6 +43,12 @@ def disguised(text):
 def test_disguised_identifiers_are_found_where_they_stand():
     assert disguised("😀 write jan.novak (at) example [dot] com now") == [("email", "jan.novak (at) example [dot] com")]
     assert disguised("to eva at example dot com.") == [("email", "eva at example dot com")]
+    assert disguised("to eva at mail.example dot com.") == [("email", "eva at mail.example dot com")]
+    assert disguised("to jan.novak at example.com or eva77 at example.org") == [
+        ("email", "jan.novak at example.com"),
+        ("email", "eva77 at example.org"),
+    ]
+    assert disguised("look at example.com, version 2.0 at example.com") == []
     assert disguised("mаil: pеtr@ехample.com!") == [("email", "pеtr@ехample.com")]
     assert disguised("call plus four two zero one two three four five six seven eight nine ok") == [
         ("phone", "plus four two zero one two three four five six seven eight nine")
