@@ -20,6 +20,8 @@ from rosterline.llm.tables import read_corpus
 
 #: Code points of a span, and spans kept in a fingerprint.
 SPAN, KEPT = 24, 64
+#: Code points of the spans that texts below a length have besides, as an edit leaves few long ones.
+SHORT_SPAN, SHORT_TEXT = 3, 4 * SPAN
 
 _PRIMES = ((2147483647, 1000003), (2147483629, 998244353))
 
@@ -69,6 +71,10 @@ class PrefixHashes:
         """Hashes of all spans of ``size`` code points."""
         return self.spans(slice(0, max(0, self.size - size + 1)), slice(size, self.size + 1))
 
+    def short_windows(self) -> np.ndarray | None:
+        """Hashes of all short spans of a short text; None for others."""
+        return self.windows(SHORT_SPAN) if self.size < SHORT_TEXT else None
+
     def common(self, start: int, other: PrefixHashes, other_start: int) -> int:
         """Code points that both texts share from the given places on, by binary search."""
         least, most = 0, min(self.size - start, other.size - other_start)
@@ -94,16 +100,23 @@ def smallest(hashes: np.ndarray) -> np.ndarray:
     return np.unique(mixed)[:KEPT]
 
 
-def fingerprint(whole: int, windows: np.ndarray) -> str:
-    """Hash of the whole text, then its kept spans, in hexadecimal digits."""
-    return f"{whole:016x}" + "".join([f"{h:08x}" for h in smallest(windows).tolist()])
+def fingerprint(whole: int, windows: np.ndarray, short: np.ndarray | None = None) -> str:
+    """Hash of the whole text, then its kept spans, in hexadecimal digits; short ones after a dash."""
+    digits = lambda hashes: "".join([f"{h:08x}" for h in smallest(hashes).tolist()])
+    return f"{whole:016x}" + digits(windows) + ("" if short is None else "-" + digits(short))
 
 
 def likeness(a: str, b: str) -> float:
-    """Estimated share of spans in common, from 0 to 1, of the texts of two fingerprints."""
+    """Estimated share of spans in common, from 0 to 1, of the texts of two fingerprints.
+
+    Two short texts are compared by their short spans. A text below :data:`SPAN` has
+    no others, so it has nothing in common with one that is not short.
+    """
     if a[:16] == b[:16]:
         return 1.0
-    own, other = ({f[i : i + 8] for i in range(16, len(f), 8)} for f in (a, b))
+    parts = [f[16:].partition("-") for f in (a, b)]
+    size = 2 if all(p[1] for p in parts) else 0
+    own, other = ({p[size][i : i + 8] for i in range(0, len(p[size]), 8)} for p in parts)
     union = sorted(own | other)[:KEPT]
     both = sum(h in own and h in other for h in union)
     return 2 * both / (len(union) + both) if union else 0.0
@@ -116,7 +129,7 @@ class _Document:
         self.doc_id, self.text = doc_id, text
         self.hashes = PrefixHashes(text)
         self.windows = self.hashes.windows()
-        self.print = fingerprint(int(self.hashes.spans(0, self.hashes.size)), self.windows)
+        self.print = fingerprint(int(self.hashes.spans(0, self.hashes.size)), self.windows, self.hashes.short_windows())
 
     def edited(self, following: _Document) -> tuple[str, str]:
         """The text whose last half is replaced by the start of the next, and its fingerprint.
@@ -136,7 +149,8 @@ class _Document:
         for powers, own, other in zip(_POWERS, self.hashes.prefixes, following.hashes.prefixes, strict=True):
             moved = int(other[min(half, len(following.text))]) * int(powers.upto(kept)[0][kept])
             whole.append((int(own[kept]) + moved) % int(powers.prime))
-        return text, fingerprint(whole[0] << 31 | whole[1], np.concatenate(windows))
+        short = PrefixHashes(text).short_windows() if len(text) < SHORT_TEXT else None
+        return text, fingerprint(whole[0] << 31 | whole[1], np.concatenate(windows), short)
 
 
 def _cut_places(keys: DataFrame, parts: int) -> list[int]:

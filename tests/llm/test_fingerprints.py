@@ -18,7 +18,7 @@ def test_spans_and_common_stretches(a, b, i, j):
 
 def whole_print(text):
     hashes = PrefixHashes(text)
-    return fingerprint(int(hashes.spans(0, len(text))), hashes.windows())
+    return fingerprint(int(hashes.spans(0, len(text))), hashes.windows(), hashes.short_windows())
 
 
 def check(docs):
@@ -54,3 +54,9 @@ def test_likeness_follows_the_share_in_common(spark, sf001):
     for a, b in zip(texts[:40:2], texts[1:40:2], strict=True):
         half = min(len(a), len(b)) // 2
         assert likeness(whole_print(a[: 2 * half]), whole_print(a[:half] + b[:half])) == pytest.approx(0.5, abs=0.3)
+
+
+def test_short_texts_are_alike_if_most_is_unchanged():
+    assert likeness(whole_print("a red house"), whole_print("a red horse")) > 0.5
+    text = "the quick brown fox jumps over the dog"
+    assert likeness(whole_print(text), whole_print(text[:19] + "0123456789" * 2)) == pytest.approx(0.5, abs=0.1)
