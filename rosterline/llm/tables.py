@@ -35,3 +35,19 @@ def with_row_key(docs: DataFrame) -> DataFrame:
             "_row_hash": F.xxhash64("text"),
         }
     )
+
+
+def join_by_key(rows: DataFrame, values: DataFrame, keys: list[str], weight: str, how: str = "inner") -> DataFrame:
+    """``rows`` with the ``values`` of their key, however many rows share one.
+
+    ``values`` has one row for each key and in ``weight`` how many of ``rows`` have
+    it. Keys with over a thousandth of all rows, fewer than 1,000 by that, are
+    broadcast, so that their rows stay where they are; the others are shuffled.
+    ``how`` is "inner" or "left". Both tables are read twice, so stage them first.
+    """
+    limit = (values.agg(F.sum(weight)).first()[0] or 0) / 1000
+    frequent = values.where(F.col(weight) > limit).drop(weight)
+    others = values.where(F.col(weight) <= limit).drop(weight)
+    there = rows.join(F.broadcast(frequent), keys)
+    rest = rows.join(F.broadcast(frequent.select(keys)), keys, "left_anti")
+    return there.unionByName(rest.join(others, keys, how))
