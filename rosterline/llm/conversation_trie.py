@@ -262,8 +262,8 @@ def _nodes(batches):
             parent, shared, depth = found["parent"], found["shared"], found["depth"]
             keys = np.zeros(len(turns), np.int64)
             for side in (np.arange(len(value("first")) + 1), np.flatnonzero(found["n_convs"] + opened == len(ids))):
-                path = mix(turns[side].astype(np.int64).view(np.uint64))
-                keys[side] = mix(prefix_hashes(path)[1:]).view(np.int64)
+                path = prefix_hashes(mix(turns[side].view(np.uint64)))[1:]
+                keys[side] = mix(path + mix(depth[side].astype(np.uint64) + np.uint64(1))).view(np.int64)
             under_shared = np.append(False, shared[parent[1:]])
             bounds = zip(found["ends_from"].tolist(), found["ends_to"].tolist(), shared.tolist(), strict=True)
             nothing = _digest(ids[:0])
