@@ -84,8 +84,8 @@ def new_user_rows(batch: DataFrame, users: DataFrame, run_ts: dt.datetime,
     return as_users_rows(assign_ids(ready, users, order))
 
 
-def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """The first row per ``key`` in ``order`` (ascending, NULLs last).
+def first_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
+    """The first row per ``key`` (one column or several) in ``order`` (ascending, NULLs last).
 
     A ``min`` over a struct that puts a NULL flag before each ordering column;
     combined map-side, so a hot key is reduced before the shuffle.
@@ -93,9 +93,10 @@ def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     parts = []
     for n in order:
         parts += [F.col(n).isNull().alias(f"_{n}_null"), F.col(n).alias(f"_{n}")]
-    others = [c for c in df.columns if c != key]
-    best = df.groupBy(key).agg(F.min(F.struct(F.struct(*parts).alias("k"), *[F.col(c) for c in others])).alias("b"))
-    return best.select(key, *[F.col(f"b.{c}").alias(c) for c in others]).select(*df.columns)
+    keys = [key] if isinstance(key, str) else key
+    others = [c for c in df.columns if c not in keys]
+    best = df.groupBy(keys).agg(F.min(F.struct(F.struct(*parts).alias("k"), *[F.col(c) for c in others])).alias("b"))
+    return best.select(*keys, *[F.col(f"b.{c}").alias(c) for c in others]).select(*df.columns)
 
 
 def rows_to_insert_if_absent(batch: DataFrame, users: DataFrame) -> DataFrame:
