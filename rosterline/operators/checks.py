@@ -252,18 +252,29 @@ def quality_report(
             )
         )
     ).withColumn("passed", F.col("records_failed") == 0)
-    fresh = stored.agg(
+    fresh = freshness_counts(stored, as_of, len(QUALITY_CHECKS))
+    return as_quality_results(batch_rows.unionByName(fresh), run_ts, table_name, user)
+
+
+def freshness_counts(stored: DataFrame, as_of: dt.datetime, number: int = 1) -> DataFrame:
+    """The has_data check as one row of counts, with the id ``number``."""
+    return stored.agg(
         F.count(F.lit(1)).alias("records_checked"),
         F.count_if(F.col("created_at") >= ntz_lit(as_of)).alias("fresh"),
     ).select(
-        F.lit(len(QUALITY_CHECKS)).cast("bigint").alias("id"),
+        F.lit(number).cast("bigint").alias("id"),
         F.lit("has_data").alias("check_name"),
         "records_checked",
         F.lit(None).cast("bigint").alias("records_failed"),
         (F.col("fresh") > 0).alias("passed"),
     )
+
+
+def as_quality_results(counts: DataFrame, run_ts: dt.datetime, table_name: str = "users",
+                       user: Column | None = None) -> DataFrame:
+    """Counts of checks in the layout of the quality results table."""
     user = user if user is not None else F.expr("current_user()")
-    return batch_rows.unionByName(fresh).select(
+    return counts.select(
         "id",
         F.lit(table_name).alias("table_name"),
         "check_name",

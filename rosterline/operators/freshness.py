@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from rosterline.functions.stamps import day_start, ntz_lit
 
 
+class NothingNew(RuntimeError):
+    """No user row was created since the day that a check looks at."""
+
+
 def filter_since(df: DataFrame, as_of: dt.datetime, ts_col: str = "created_at") -> DataFrame:
     """Rows stamped at or after ``as_of``; NULL stamps drop out.
 

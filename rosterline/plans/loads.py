@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.functions.stamps import day_start
-from rosterline.operators import checks, freshness, merge
+from rosterline.operators import checks, freshness, merge, people, retention
 from rosterline.operators.audit import RunLog, append_rows
 from rosterline.operators.users import transform_users
 from rosterline.plans.runclock import run_clock
@@ -216,6 +216,59 @@ def load_clean_rows(
     return users_table.read()
 
 
+def backfill_users(
+    spark: SparkSession,
+    records: DataFrame,
+    users_table: VersionedTable,
+    run_ts: dt.datetime,
+    set_aside_path: str,
+    audit_dir: str,
+) -> DataFrame:
+    """Publish all merged records that can become users at once; returns users afterwards.
+
+    ``records`` has one row per username. The others go to ``set_aside_path`` with the
+    rules they break. Loaded people have their username taken, so a second run adds
+    nothing.
+    """
+    log = RunLog("people_backfill", run_ts)
+    users = users_table.read()
+    try:
+        with log.step("validate") as rec:
+            fields = ["username", "email", "first_name", "last_name"]
+            judged = materialize(people.judge_records(materialize(records.select(fields)), users))
+            rec.set(judged.count())
+            append_rows(spark, checks.quality_report(judged, users, day_start(run_ts), run_ts), f"{audit_dir}/data_quality_results")
+        with log.step("set_aside") as rec:
+            others = judged.where("NOT valid").select(*fields, "reasons")
+            others.write.mode("append").parquet(set_aside_path)
+            rec.set(others.count())
+        with log.step("load") as rec:
+            new_rows = materialize(merge.new_user_rows(judged.where("valid"), users, run_ts, order=("username",)))
+            rec.set(new_rows.count())
+            if not new_rows.isEmpty():
+                users_table.append(new_rows, operation=f"backfill {run_ts.isoformat()}")
+    finally:
+        log.append_to(spark, f"{audit_dir}/etl_metrics")
+    return users_table.read()
+
+
+def retention_sweep(users_table: VersionedTable, as_of: dt.datetime, removals_path: str, unreadable_path: str) -> DataFrame:
+    """Replace users by those whose retention period still runs at ``as_of``; returns the removals.
+
+    The removals are logged before the users go, one folder for each ``as_of``, so a run
+    repeated after a failure logs them once.
+    """
+    judged = retention.with_expiry(users_table.read(), as_of)
+    removed = judged.where("expired").select("id", "owner", "retention_period", "expired_at")
+    removed = materialize(removed)
+    unreadable = judged.where(~retention.is_period(F.col("retention_period"))).select("id", "owner", "retention_period")
+    unreadable.write.mode("overwrite").parquet(f"{unreadable_path}/as_of={as_of:%Y%m%dT%H%M%S}")
+    if not removed.isEmpty():
+        removed.write.mode("overwrite").parquet(f"{removals_path}/as_of={as_of:%Y%m%dT%H%M%S}")
+        users_table.replace(judged.where("NOT expired").drop("expired", "expired_at"), operation=f"retention sweep {as_of}")
+    return removed
+
+
 def main(argv: list[str] | None = None) -> int:
     """Run the daily load from the command line.
 

@@ -25,6 +25,10 @@ from rosterline.sources.parquet import read_table
 from rosterline.tables.spec import specs_from_frame
 
 
+#: The day from which the freshness jobs look for new users unless told otherwise.
+FRESH_SINCE = dt.datetime(2024, 7, 1)
+
+
 def person_rows(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "person_rows")
 
@@ -120,20 +124,31 @@ def staged_batch(spark: SparkSession, base: str) -> DataFrame:
     return users.with_username(person_rows(spark, base))
 
 
-def filter_since_date(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Stored users created at or after ``as_of`` (default: midnight of the run day)."""
-    as_of = as_of or day_start(run_clock(spark))
-    return stored_users(spark, base).where(F.col("created_at") >= ntz_lit(as_of))
+def filter_since_date(spark: SparkSession, base: str, as_of: dt.datetime = FRESH_SINCE) -> DataFrame:
+    """Stored users created at or after ``as_of``, all columns unchanged."""
+    return freshness.filter_since(stored_users(spark, base), as_of)
 
 
-def validate_imported_data(spark: SparkSession, base: str, as_of: dt.date | None = None,
-                           fail: bool = False) -> DataFrame:
-    """``has_data`` is 1 when a stored user was created on or after ``as_of``.
+def validate_imported_data(spark: SparkSession, base: str, as_of: dt.datetime = FRESH_SINCE,
+                           run_ts: dt.datetime | None = None, work_dir: str | None = None) -> DataFrame:
+    """``has_data`` is 1 when a stored user was created on or after the day ``as_of``, else 0.
 
-    With ``fail`` the job raises when it is 0; loads call it that way.
+    The check goes to the quality results and the run to the run log, both under
+    ``<work_dir>/audit``; a run that finds nothing counts as failed.
     """
-    as_of = as_of or run_clock(spark).date()
-    return freshness.has_data(stored_users(spark, base), as_of, fail=fail)
+    run_ts = run_clock(spark, run_ts)
+    work = work_dir or new_work_dir(spark, "validate-imported-data")
+    result = materialize(checks.freshness_counts(stored_users(spark, base), day_start(as_of)))
+    audit.append_rows(spark, checks.as_quality_results(result, run_ts), f"{work}/audit/data_quality_results")
+    log = audit.RunLog("people_freshness_check", run_ts)
+    try:
+        with log.step("check_freshness"):
+            if not result.first()["passed"]:
+                raise freshness.NothingNew(f"no user row created since {as_of}")
+    except freshness.NothingNew:
+        pass  # the run log tells; the row is still the result
+    log.append_to(spark, f"{work}/audit/etl_metrics")
+    return result.select(F.col("passed").cast("int").alias("has_data"))
 
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:

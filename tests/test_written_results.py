@@ -59,7 +59,7 @@ def test_two_streams_load_one_users_table(spark, scratch):
         for _ in range(2):  # the second run finds nothing new
             source = spark.readStream.schema(schema).parquet(folder)
             jobs.incremental_load(
-                spark, source, table, f"{folder}-state", f"{folder}-checkpoint", clean=True, run_ts_of_batch=RUN
+                spark, source, table, f"{folder}-state", f"{folder}-checkpoint", clean=True, run_ts=RUN
             )
     found = table.read().where("id > 1").orderBy("id").select("username", "created_at").collect()
     assert [tuple(r) for r in found] == [("evaa_testova", RUN), ("evab_testova", RUN)]
