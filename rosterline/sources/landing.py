@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.functions.stamps import ntz_lit
+from rosterline.operators.materialize import materialize
 
 # Columns a drop may carry, in output order.
 KNOWN_COLUMNS = ["id", "first_name", "last_name", "email", "phone", "address", "gender", "country"]
@@ -61,19 +62,32 @@ def is_landed_csv(name: Column) -> Column:
     return F.lower(name).endswith(".csv")
 
 
+#: Up to this many files, their names and times are sent to every task (some 100 MB at most).
+BROADCAST_FILES = 1_000_000
+
+
+def latest_landings(files: DataFrame) -> DataFrame:
+    """Each ``.csv`` name once with its latest landed_at and how many rows list that landing."""
+    listed = files.where(is_landed_csv(F.col("file_name"))).groupBy("file_name", "landed_at").agg(F.count("*").alias("listed"))
+    latest = listed.groupBy("file_name").agg(F.max(F.struct("landed_at", "listed")).alias("latest"))
+    return latest.select("file_name", "latest.*")
+
+
 def landing_area(files: DataFrame) -> DataFrame:
     """The current files of the landing area: one row per ``.csv`` name.
 
-    A name listed more than once is one file, taken from its latest landing.
-    ``max_by`` combines map-side, so repeated listings of one name are reduced
-    before the shuffle.
+    A name listed more than once is one file, taken from its latest landing. That is
+    chosen by names and times alone, so contents stay where they lie; only those of a
+    landing that is itself listed more than once are brought together.
     """
-    latest = (
-        files.where(is_landed_csv(F.col("file_name")))
-        .groupBy("file_name")
-        .agg(F.max_by(F.struct("landed_at", "modified_at", "content"), "landed_at").alias("f"))
+    latest = materialize(latest_landings(files))
+    if latest.count() <= BROADCAST_FILES:
+        latest = F.broadcast(latest)
+    found = files.join(latest, ["file_name", "landed_at"]).select("file_name", "landed_at", "modified_at", "content", "listed")
+    repeated = found.where("listed > 1").groupBy("file_name", "landed_at").agg(
+        F.min(F.struct("modified_at", "content")).alias("f")
     )
-    return latest.select("file_name", "f.landed_at", "f.modified_at", "f.content")
+    return found.where("listed = 1").drop("listed").union(repeated.select("file_name", "landed_at", "f.*"))
 
 
 def utf8_length(content: Column) -> Column:
@@ -86,18 +100,17 @@ def check_data_availability(files: DataFrame, fail: bool = True) -> DataFrame:
     With ``fail`` the job raises when no file is present, before any reading
     of contents. This triggers one small job over the file names.
     """
-    area = landing_area(files)
-    listing = area.select(
-        F.col("file_name").alias("path"),
-        utf8_length(F.col("content")).alias("length"),
-        F.col("modified_at").alias("modification_time"),
-    )
+    csv = files.where(is_landed_csv(F.col("file_name")))
+    # The length is taken where the content lies, so no content is moved.
+    entry = F.struct("landed_at", utf8_length(F.col("content")).alias("length"), F.col("modified_at").alias("modification_time"))
+    listing = csv.select(F.col("file_name").alias("path"), entry.alias("f")).groupBy("path").agg(F.max("f").alias("f"))
+    listing = listing.select("path", "f.length", "f.modification_time")
     if fail and files.select("file_name").where(is_landed_csv(F.col("file_name"))).isEmpty():
         raise FileNotFoundError("no input file in the landing area")
     return listing
 
 
-def _field_value(f: Column) -> Column:
+def field_value(f: Column) -> Column:
     """Raw field text to its value: unquote, undouble quotes, empty to NULL."""
     return (
         F.when(f.startswith('"'), F.replace(F.regexp_extract(f, _QUOTED_BODY, 1), F.lit('""'), F.lit('"')))
@@ -125,7 +138,7 @@ def parsed_files(files: DataFrame) -> DataFrame:
     header_raw = F.get(F.col("all_records"), 0)
     header = F.when(
         header_raw.isNull(), F.array().cast("array<string>")
-    ).otherwise(F.transform(split_fields(header_raw), lambda f: F.lower(F.trim(_field_value(f)))))
+    ).otherwise(F.transform(split_fields(header_raw), lambda f: F.lower(F.trim(field_value(f)))))
     return staged.select(
         *keep,
         F.coalesce(header, F.array().cast("array<string>")).alias("header"),
@@ -145,7 +158,7 @@ def exploded_records(parsed: DataFrame) -> DataFrame:
         "header",
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
         "raw",
-        F.transform(raw_fields, _field_value).alias("values"),
+        F.transform(raw_fields, field_value).alias("values"),
     )
 
 
