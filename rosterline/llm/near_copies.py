@@ -1,11 +1,12 @@
 """Groups of documents that are copies of each other but for small edits.
 
-Texts are compared as sequences of five-word shingles: the similarity of two is
-the number of shingles that an alignment matches, over those of both without the
-matched ones counted twice. Candidates come from Order MinHash: several times the
-three shingles with the smallest hashes are taken and kept in the order of the
-text, repeated shingles being told apart by their number. Texts that are mostly
-alike in content and order agree in one of these samples almost surely.
+Texts are compared as sequences of words: the similarity of two is the number of
+words that an alignment matches, over those of both without the matched ones counted
+twice. Candidates come from Order MinHash over runs of five words (shingles): several
+times the three with the smallest hashes are taken and kept in the order of the text,
+repeated ones being told apart by their number. Texts that are mostly alike in content
+and order agree in one of these samples almost surely. The samples only bring texts
+together; as one changed word changes five shingles, shingles would judge them harshly.
 
 In a bucket of equal samples every text is first aligned with one leader, not with
 all others. Where a bucket still holds several groups, the texts outside its main
@@ -26,14 +27,11 @@ from pyspark.sql import functions as F
 from rosterline.llm.tables import ROW_KEY, read_corpus, stage, with_row_key
 from rosterline.operators.clusters import component_labels
 
-#: Words of a shingle and least similarity.
-WORDS, SIMILAR = 5, 0.8
-#: Samples of a text and shingles of a sample: at the least similarity one in 100,000
-#: pairs has no sample in common.
+#: Words of a shingle, and least similarity in words: about one word in twelve may differ.
+WORDS, SIMILAR = 5, 0.85
+#: Samples of a text and shingles of a sample. If one word in twenty differs, one pair of
+#: texts in 100 has no sample in common.
 SAMPLES, SAMPLED = 16, 3
-#: Share of the sampled shingles that candidates have in common. At the least similarity
-#: it is 0.8 with a deviation of 0.06, so about one in 100,000 pairs has less.
-IN_COMMON = 0.54
 #: Factor by which the neighbours that a text meets in a bucket reach further each time.
 STEP = 32
 
@@ -85,8 +83,8 @@ def shingles(text: str) -> np.ndarray:
     ranked = found[order]
     places = np.arange(count)
     firsts = np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), places, 0))
-    if (firsts != places).any():
-        found[order] = _mix(ranked + (places - firsts).astype(np.uint64) * np.uint64(_BASE))
+    again = firsts != places
+    found[order[again]] = _mix(ranked[again] + (places - firsts)[again].astype(np.uint64) * np.uint64(_BASE))
     return found
 
 
@@ -104,15 +102,24 @@ def samples(found: np.ndarray) -> np.ndarray:
     return _mix(chosen + _SEEDS)
 
 
+def _common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two texts share in any order, repeated ones as often as in both."""
+    both = np.sort(np.concatenate([a, b]))
+    kinds, firsts = np.unique(both, return_index=True)
+    in_a = np.searchsorted(np.sort(a), kinds, "right") - np.searchsorted(np.sort(a), kinds)
+    counts = np.diff(np.append(firsts, len(both)))
+    return int(np.minimum(in_a, counts - in_a).sum())
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
-    """Similarity of two shingle sequences by banded alignment; 0 if below ``least``.
+    """Similarity of two word sequences by banded alignment; 0 if below ``least``.
 
-    Texts similar enough match so many shingles that none is moved further than the
+    Texts similar enough match so many words that none is moved further than the
     band. A row of the alignment is one integer with a bit for each place in the band.
     """
     total = len(a) + len(b)
     enough = least * total / (1 + least)
-    if not total or len(np.intersect1d(a, b, assume_unique=True)) < enough - 1e-9:
+    if not total or min(len(a), len(b)) < enough - 1e-9 or _common(a, b) < enough - 1e-9:
         return 0.0
     short = min(len(a), len(b))
     differ = np.flatnonzero(a[:short] != b[:short])
@@ -122,10 +129,12 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
     tail = int(differ[0]) if len(differ) else short - head
     a, b = a[: len(a) - tail].tolist(), b[: len(b) - tail].tolist()
     matched, band = head + tail, int(total - 2 * enough) + 1
-    places = {shingle: j for j, shingle in enumerate(b)}
+    places = {}
+    for j, word in enumerate(b):
+        places[word] = places.get(word, 0) | 1 << j
     low, high = 0, min(band, len(b))
     row = (1 << high) - 1  # a cleared bit: one more match than up to the place before
-    for i, shingle in enumerate(a):
+    for i, word in enumerate(a):
         if i > band and low < len(b):
             matched += ~row & 1 if high > low else 0
             row >>= 1
@@ -133,10 +142,10 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
         if high < len(b) and high <= i + band:
             row |= 1 << high - low
             high += 1
-        j = places.get(shingle, -1)
-        if low <= j < high:
-            match = row & 1 << j - low
-            row = (row + match | row & ~(1 << j - low)) & (1 << high - low) - 1
+        here = places.get(word)
+        if here:
+            here >>= low
+            row = (row + (row & here) | row & ~here) & (1 << high - low) - 1
     matched += high - low - row.bit_count()
     share = matched / (total - matched)
     return share if share >= least - 1e-9 else 0.0
@@ -144,7 +153,8 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
 
 def _sketch(batches):
     for batch in batches:
-        found = [shingles(t or "") for t in batch["text"].to_pylist()]
+        texts = [t or "" for t in batch["text"].to_pylist()]
+        found = [shingles(t) for t in texts]
         drawn = [samples(f) for f in found]
         buckets = [_mix((d * _PLACES[: d.shape[1]]).sum(1, dtype=np.uint64)).view(np.int64) for d in drawn]
         picks = [(d.ravel() >> np.uint64(32)).astype(np.uint32).view(np.int32) for d in drawn]
@@ -156,14 +166,15 @@ def _sketch(batches):
             *[batch[k] for k in ROW_KEY],
             pa.array(whole, pa.int64()),
             pa.array(map(len, found), pa.int32()),
+            pa.array([len(word_hashes(t)) for t in texts], pa.int32()),
             pa.array(buckets, pa.list_(pa.int64())),
             pa.array(picks, pa.list_(pa.int32())),
         ]
-        yield pa.RecordBatch.from_arrays(columns, [*ROW_KEY, "whole", "size", "buckets", "picks"])
+        yield pa.RecordBatch.from_arrays(columns, [*ROW_KEY, "whole", "size", "words", "buckets", "picks"])
 
 
 def _align(batches):
-    known = lru_cache(2048)(shingles)  # the texts of a large group come again and again
+    known = lru_cache(2048)(word_hashes)  # the texts of a large group come again and again
     for batch in batches:
         texts = zip(batch["text"].to_pylist(), batch["leader_text"].to_pylist(), strict=True)
         near = pa.array([similarity(known(a or ""), known(b or "")) > 0 for a, b in texts], pa.bool_())
@@ -182,18 +193,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     # The key comes from the text as it is, so that it names the row of ``docs``.
     keyed = with_row_key(docs.select("doc_id", "text")).withColumn("text", F.coalesce("text", F.lit("")))
     sketched = keyed.select(*ROW_KEY, "text").mapInArrow(
-        _sketch, "_row_id bigint, _row_hash bigint, whole bigint, size int, buckets array<bigint>, picks array<int>"
+        _sketch, "_row_id bigint, _row_hash bigint, whole bigint, size int, words int, buckets array<bigint>, picks array<int>"
     )
     no_text, empty = F.xxhash64(F.lit(None).cast("string")), F.xxhash64(F.lit(""))
     wordless = F.when(F.col("_row_hash") == no_text, empty).otherwise(F.col("_row_hash"))
     rows = stage(sketched.withColumn("whole", F.coalesce("whole", wordless)), "sketches")
     texts = stage(
         rows.groupBy("whole").agg(
-            F.min(F.struct(*ROW_KEY)).alias("first"), *[F.min(c).alias(c) for c in ("size", "buckets", "picks")]
+            F.min(F.struct(*ROW_KEY)).alias("first"), *[F.min(c).alias(c) for c in ("size", "words", "buckets", "picks")]
         ),
         "different-texts",
     )
-    buckets = texts.where("size > 0").select("whole", "size", "picks", F.posexplode("buckets").alias("sample", "bucket"))
+    buckets = texts.where("size > 0").select("whole", "size", "words", "picks", F.posexplode("buckets").alias("sample", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     turns = Window.partitionBy("bucket").orderBy(F.xxhash64("whole"), "whole")
     open_rows = stage(
@@ -203,17 +214,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
     involved = open_rows.select("whole").distinct().join(texts, "whole").select("whole", "first.*")
     contents = stage(involved.join(keyed, ROW_KEY).dropDuplicates(["whole"]).select("whole", "text"), "candidate-texts")
     leader_texts = contents.select(F.col("whole").alias("leader"), F.col("text").alias("leader_text"))
-    other = F.struct("whole", "size", "picks", "own").alias("other")
+    other = F.struct("whole", "size", "words", "picks", "own").alias("other")
     sampled = lambda picks, k: F.slice(picks, k * F.least("size", F.lit(SAMPLED)) + 1, SAMPLED)
     met_before = F.exists(
         F.slice(F.array(*map(F.lit, range(SAMPLES))), 1, F.col("sample")),
         lambda k: sampled("picks", k) == sampled("other.picks", k),
     )
-    alike = (
-        (F.least("size", "other.size") >= SIMILAR * F.greatest("size", "other.size"))
-        & (F.size(F.array_intersect("picks", "other.picks")) >= IN_COMMON * F.least(F.size("picks"), F.size("other.picks")))
-        & ~met_before
-    )
+    alike = (F.least("words", "other.words") >= SIMILAR * F.greatest("words", "other.words")) & ~met_before
     links, met, reach = None, 0, 1
     while not open_rows.where(F.col("turn") > met).isEmpty():
         if met:

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rosterline.llm.near_copies import near_copies, shingles, similarity
+from rosterline.llm.near_copies import SIMILAR, near_copies, shingles, similarity, word_hashes
 
 
 def matched(a, b):
@@ -17,9 +17,9 @@ def matched(a, b):
     return row[-1]
 
 
-@given(st.integers(5, 120), st.lists(st.tuples(st.integers(0, 119), st.sampled_from("dis")), max_size=14), st.integers(0, 9))
-def test_alignment_matches_the_full_table(size, edits, shift):
-    a = list(range(1, size + 1))
+@given(st.integers(5, 120), st.integers(2, 300), st.lists(st.tuples(st.integers(0, 119), st.sampled_from("dis")), max_size=14), st.integers(0, 9))
+def test_alignment_matches_the_full_table(size, kinds, edits, shift):
+    a = [i * i % kinds for i in range(1, size + 1)]  # words repeat if there are few kinds
     b = list(range(200, 200 + shift)) + a
     for k, (at, kind) in enumerate(edits):
         at = min(at, len(b) - 1)
@@ -28,13 +28,18 @@ def test_alignment_matches_the_full_table(size, edits, shift):
         b[2], b[7] = b[7], b[2]
     n = matched(a, b)
     share = n / (len(a) + len(b) - n)
-    expected = share if share >= 0.8 - 1e-9 else 0.0
+    expected = share if share >= SIMILAR - 1e-9 else 0.0
     assert similarity(np.array(a, np.uint64), np.array(b, np.uint64)) == expected
 
 
+def test_repeated_shingles_leave_the_others_alone():
+    once, twice = shingles("a b c d e f"), shingles("a b c d e f a b c d e")
+    assert set(once.tolist()) < set(twice.tolist()) and len(set(twice.tolist())) == len(twice)
+
+
 def groups_by_hand(texts):
     """The smallest place of each text's group, from all pairs."""
-    found = [shingles(t or "") for t in texts]
+    found = [word_hashes(t or "") for t in texts]
     label = list(range(len(texts)))
     for i, a in enumerate(found):
         for j in range(i):
