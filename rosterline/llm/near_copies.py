@@ -8,11 +8,13 @@ repeated ones being told apart by their number. Texts that are mostly alike in c
 and order agree in one of these samples almost surely. The samples only bring texts
 together; as one changed word changes five shingles, shingles would judge them harshly.
 
-In a bucket of equal samples every text is first aligned with one leader, not with
-all others. Where a bucket still holds several groups, the texts outside its main
-one meet ever more distant neighbours, until the bucket is one group or all have
-met. So no link is lost, and yet a large group of copies costs a few alignments a
-text.
+In a bucket of equal samples every text is aligned with one leader, not with all
+others. Where a bucket then still holds several groups, its texts are sampled again
+without the shingles that the leader has too. Whatever brought them together is gone by
+that: a text can be nearer to another than to the leader only by what the leader lacks.
+So texts around one common passage part ways, while near copies meet again under a new
+leader, until every bucket is one group. No link is given up, and yet a large group
+costs a few alignments a text.
 """
 
 from __future__ import annotations
@@ -21,10 +23,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.llm.tables import ROW_KEY, read_corpus, stage, with_row_key
+from rosterline.llm.tables import ROW_KEY, join_by_key, read_corpus, stage, with_row_key
 from rosterline.operators.clusters import component_labels
 
 #: Words of a shingle, and least similarity in words: about one word in twelve may differ.
@@ -32,9 +34,8 @@ WORDS, SIMILAR = 5, 0.85
 #: Samples of a text and shingles of a sample. If one word in twenty differs, one pair of
 #: texts in 100 has no sample in common.
 SAMPLES, SAMPLED = 16, 3
-#: Factor by which the neighbours that a text meets in a bucket reach further each time.
-STEP = 32
-
+#: Shingles of a sample of what a text has and its leader lacks, which is mostly little.
+REST_SAMPLED = 2
 _DRAW = np.random.default_rng(2014)
 _ODD = lambda size: _DRAW.integers(0, 2**63, size, np.uint64) << np.uint64(1) | np.uint64(1)
 _BYTES, _PLACES, _SEEDS = _ODD(256), _ODD(WORDS), _ODD(SAMPLES)[:, None]
@@ -88,14 +89,10 @@ def shingles(text: str) -> np.ndarray:
     return found
 
 
-def samples(found: np.ndarray) -> np.ndarray:
-    """Order MinHash: a row for each sample with its shingles in the order of the text.
-
-    Every shingle is hashed anew with the sample's number, so that rows can be joined
-    to one list and still be compared sample by sample.
-    """
-    if len(found) > SAMPLED:
-        places = np.sort(np.argpartition(found * _SEEDS, SAMPLED, axis=1)[:, :SAMPLED], axis=1)
+def samples(found: np.ndarray, sampled: int = SAMPLED) -> np.ndarray:
+    """Order MinHash: a row for each sample with its shingles in the order of the text."""
+    if len(found) > sampled:
+        places = np.sort(np.argpartition(found * _SEEDS, sampled, axis=1)[:, :sampled], axis=1)
         chosen = found[places]
     else:
         chosen = np.repeat(found[None], SAMPLES, axis=0)
@@ -153,11 +150,9 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
 
 def _sketch(batches):
     for batch in batches:
-        texts = [t or "" for t in batch["text"].to_pylist()]
-        found = [shingles(t) for t in texts]
+        found = [shingles(t or "") for t in batch["text"].to_pylist()]
         drawn = [samples(f) for f in found]
         buckets = [_mix((d * _PLACES[: d.shape[1]]).sum(1, dtype=np.uint64)).view(np.int64) for d in drawn]
-        picks = [(d.ravel() >> np.uint64(32)).astype(np.uint32).view(np.int32) for d in drawn]
         whole = [
             int((f * _powers(max(17, len(f).bit_length()))[0][: len(f)]).sum(dtype=np.uint64).view(np.int64)) if len(f) else None
             for f in found
@@ -165,20 +160,26 @@ def _sketch(batches):
         columns = [
             *[batch[k] for k in ROW_KEY],
             pa.array(whole, pa.int64()),
-            pa.array(map(len, found), pa.int32()),
-            pa.array([len(word_hashes(t)) for t in texts], pa.int32()),
-            pa.array(buckets, pa.list_(pa.int64())),
-            pa.array(picks, pa.list_(pa.int32())),
+            pa.array([b if len(f) else None for b, f in zip(buckets, found, strict=True)], pa.list_(pa.int64())),
         ]
-        yield pa.RecordBatch.from_arrays(columns, [*ROW_KEY, "whole", "size", "words", "buckets", "picks"])
+        yield pa.RecordBatch.from_arrays(columns, [*ROW_KEY, "whole", "buckets"])
 
 
-def _align(batches):
-    known = lru_cache(2048)(word_hashes)  # the texts of a large group come again and again
+def _meet(batches):
+    """Whether each text is near its leader, and the buckets of what the leader lacks."""
+    words, runs = lru_cache(2048)(word_hashes), lru_cache(2048)(shingles)  # leaders come again and again
     for batch in batches:
-        texts = zip(batch["text"].to_pylist(), batch["leader_text"].to_pylist(), strict=True)
-        near = pa.array([similarity(known(a or ""), known(b or "")) > 0 for a, b in texts], pa.bool_())
-        yield batch.select(["whole", "leader"]).filter(near)
+        near, buckets = [], []
+        rows = [batch[c].to_pylist() for c in ("text", "leader_text", "leader")]
+        for text, leader_text, leader in zip(*rows, strict=True):
+            near.append(similarity(words(text), words(leader_text)) > 0)
+            found = runs(text)
+            own = found[~np.isin(found, runs(leader_text))]
+            drawn = samples(own, REST_SAMPLED)
+            led = np.array(leader).astype(np.uint64)
+            buckets.append(_mix((drawn * _PLACES[: drawn.shape[1]]).sum(1, dtype=np.uint64) + led).view(np.int64)[: len(own) * SAMPLES])
+        columns = [batch["whole"], batch["leader"], pa.array(near), pa.array(buckets, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["whole", "leader", "near", "buckets"])
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -193,64 +194,44 @@ def near_copies(docs: DataFrame) -> DataFrame:
     # The key comes from the text as it is, so that it names the row of ``docs``.
     keyed = with_row_key(docs.select("doc_id", "text")).withColumn("text", F.coalesce("text", F.lit("")))
     sketched = keyed.select(*ROW_KEY, "text").mapInArrow(
-        _sketch, "_row_id bigint, _row_hash bigint, whole bigint, size int, words int, buckets array<bigint>, picks array<int>"
+        _sketch, "_row_id bigint, _row_hash bigint, whole bigint, buckets array<bigint>"
     )
     no_text, empty = F.xxhash64(F.lit(None).cast("string")), F.xxhash64(F.lit(""))
     wordless = F.when(F.col("_row_hash") == no_text, empty).otherwise(F.col("_row_hash"))
     rows = stage(sketched.withColumn("whole", F.coalesce("whole", wordless)), "sketches")
     texts = stage(
-        rows.groupBy("whole").agg(
-            F.min(F.struct(*ROW_KEY)).alias("first"), *[F.min(c).alias(c) for c in ("size", "words", "buckets", "picks")]
-        ),
-        "different-texts",
-    )
-    buckets = texts.where("size > 0").select("whole", "size", "words", "picks", F.posexplode("buckets").alias("sample", "bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    turns = Window.partitionBy("bucket").orderBy(F.xxhash64("whole"), "whole")
-    open_rows = stage(
-        buckets.join(shared, "bucket").withColumns({"own": F.col("whole"), "main": F.lit(None).cast("bigint"), "turn": F.row_number().over(turns) - 1}),
-        "shared-buckets",
+        rows.groupBy("whole").agg(F.min(F.struct(*ROW_KEY)).alias("first"), F.min("buckets").alias("buckets")), "different-texts"
     )
-    involved = open_rows.select("whole").distinct().join(texts, "whole").select("whole", "first.*")
+    members = texts.select("whole", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stage(join_by_key(members, stage(shared, "shared-buckets"), ["bucket"], "n"), "bucket-members")
+    involved = members.select("whole").distinct().join(texts, "whole").select("whole", "first.*")
     contents = stage(involved.join(keyed, ROW_KEY).dropDuplicates(["whole"]).select("whole", "text"), "candidate-texts")
     leader_texts = contents.select(F.col("whole").alias("leader"), F.col("text").alias("leader_text"))
-    other = F.struct("whole", "size", "words", "picks", "own").alias("other")
-    sampled = lambda picks, k: F.slice(picks, k * F.least("size", F.lit(SAMPLED)) + 1, SAMPLED)
-    met_before = F.exists(
-        F.slice(F.array(*map(F.lit, range(SAMPLES))), 1, F.col("sample")),
-        lambda k: sampled("picks", k) == sampled("other.picks", k),
-    )
-    alike = (F.least("words", "other.words") >= SIMILAR * F.greatest("words", "other.words")) & ~met_before
-    links, met, reach = None, 0, 1
-    while not open_rows.where(F.col("turn") > met).isEmpty():
-        if met:
-            # All pairs of different groups have a text outside the bucket's main group.
-            others = open_rows.select("bucket", other, F.col("turn").alias("other_turn"))
-            apart = F.abs(F.col("turn") - F.col("other_turn"))
-            meeting = open_rows.where("NOT own <=> main").join(others, "bucket").where((apart >= met) & (apart < reach))
-        else:
-            meeting = open_rows.join(open_rows.where("turn = 0").select("bucket", other), "bucket")
-        pairs = meeting.where((F.col("own") != F.col("other.own")) & alike).select(
-            F.greatest("whole", "other.whole").alias("whole"), F.least("whole", "other.whole").alias("leader")
-        )
-        pairs = pairs.distinct()
-        found = stage(
-            pairs.join(contents, "whole").join(leader_texts, "leader").mapInArrow(_align, "whole bigint, leader bigint"),
-            "copy-links",
+    # Comparing is much work for little data, so it is spread by hand over all cores.
+    tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
+    links = None
+    members = members.withColumn("own", F.col("whole"))
+    while True:
+        # The hash chooses leaders; they never come back under one they have led.
+        leader = F.min(F.struct(F.xxhash64("whole").alias("hash"), "whole"))["whole"].alias("leader")
+        owners = [F.min("own").alias("a"), F.max("own").alias("b"), F.count("*").alias("n")]
+        several = stage(members.groupBy("bucket").agg(leader, *owners).where("a < b").drop("a", "b"), "open-buckets")
+        pairs = join_by_key(members, several, ["bucket"], "n").where("whole != leader").select("whole", "leader").distinct()
+        met = stage(
+            pairs.join(contents, "whole").join(leader_texts, "leader").repartition(tasks).mapInArrow(
+                _meet, "whole bigint, leader bigint, near boolean, buckets array<bigint>"
+            ),
+            "met-leaders",
         )
-        met, reach = reach, STEP * reach
-        if found.isEmpty():
-            continue
+        if met.isEmpty():
+            break
+        found = met.where("near").select("whole", "leader")
         links = found if links is None else links.union(found)
         groups = component_labels(links.select(F.col("whole").alias("ek"), F.col("leader").alias("uk")))
         groups = groups.select(F.col("key").alias("whole"), F.col("lab").alias("label"))
-        labelled = open_rows.drop("own", "main").join(groups, "whole", "left").withColumn("own", F.coalesce("label", "whole"))
-        several = (
-            labelled.groupBy("bucket")
-            .agg(F.mode("own", True).alias("main"), F.min("own").alias("a"), F.max("own").alias("b"))
-            .where("a < b")
-        )
-        open_rows = stage(labelled.drop("label").join(several.select("bucket", "main"), "bucket"), "open-buckets")
+        again = met.select("whole", F.explode("buckets").alias("bucket")).join(groups, "whole", "left")
+        members = stage(again.select("whole", "bucket", F.coalesce("label", "whole").alias("own")), "bucket-members")
     if links is None:
         grouped = rows.withColumn("own", F.col("whole"))
     else:
