@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.llm.tables import ROW_KEY, join_by_key, read_corpus, stage, with_row_key
+from rosterline.llm.tables import ROW_KEY, held, join_by_key, read_corpus, stage, with_row_key
 from rosterline.operators.clusters import component_labels
 
 #: Words of a shingle, and least similarity in words: about one word in twelve may differ.
@@ -149,6 +149,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
 
 
 def _sketch(batches):
+    held("near copies")  # frees what earlier steps have left
     for batch in batches:
         found = [shingles(t or "") for t in batch["text"].to_pylist()]
         drawn = [samples(f) for f in found]

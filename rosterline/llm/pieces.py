@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rosterline.llm.tables import read_corpus
+from rosterline.llm.tables import held, read_corpus
 
 SPACE = "▁"
 _WORDS = re.compile(" ( *[^ ]*)")
@@ -219,10 +219,9 @@ class PieceEncoder:
         return "".join(out) + run.decode(errors="replace")
 
 
-@lru_cache(2)
 def encoder(model_file: str) -> PieceEncoder:
     """The worker's encoder for a model."""
-    return PieceEncoder(model_file)
+    return held(("pieces", model_file), lambda: PieceEncoder(model_file))
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:

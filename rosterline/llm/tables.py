@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import gc
+from collections.abc import Callable, Hashable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,22 @@ from rosterline.session import new_work_dir
 ROW_KEY = ["_row_id", "_row_hash"]
 
 
+_held: dict = {}
+
+
+def held(key: Hashable, make: Callable[[], Any] = dict) -> Any:
+    """A large table that a Python worker keeps between tasks, made once.
+
+    A worker keeps one at a time: asking for another frees the last, so that the steps
+    of a long job do not add up in workers that Spark uses again.
+    """
+    if key not in _held:
+        _held.clear()
+        gc.collect()
+        _held[key] = make()
+    return _held[key]
+
+
 def read_corpus(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder ``base``, one file or many."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")

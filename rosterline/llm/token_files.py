@@ -11,7 +11,6 @@ That takes about two bits a document more than the low bits, not 64.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from os import environ
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rosterline.llm.tables import read_corpus
+from rosterline.llm.tables import held, read_corpus
 from rosterline.session import new_work_dir
 
 #: Ids after which a block is closed; a longer document has a block to itself.
@@ -119,11 +118,10 @@ class WordTokenizer:
         return ids
 
 
-@lru_cache(2)
 def tokenizer(file: str) -> WordTokenizer:
     """The worker's tokenizer for a file; tasks run side by side, so it needs no threads of its own."""
     environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(file)
+    return held(("words", file), lambda: WordTokenizer(file))
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -> None:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.llm.tables import read_corpus
+from rosterline.llm.tables import held, read_corpus
 
 #: Labelled examples in the index, and those of each label studied for terms, at most.
 EXAMPLES, STUDIED = 20_000, 1_500
@@ -102,9 +102,9 @@ class ExampleIndex:
             places, cosines = places[best], cosines[best]
         return places, cosines
 
-    def vote(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list[int]]:
-        """Score and the three nearest examples for the counts of a text's terms."""
-        places, cosines = self.nearest(dict(counts))
+    def vote(self, counts: bytes) -> tuple[float, list[int]]:
+        """Score and the three nearest examples for the counts of a text's terms, packed as integers."""
+        places, cosines = self.nearest(dict(np.frombuffer(counts, np.int32).reshape(-1, 2).tolist()))
         if not len(places):
             return float(self.plain), []
         weights = 1 / (1.1 - np.minimum(cosines, 1))
@@ -112,7 +112,7 @@ class ExampleIndex:
         return float(score), self.ids[places[:3]].tolist()
 
     def score(self, text: str) -> tuple[float, list[int]]:
-        return self.known(tuple(sorted(self.count(text).items())))
+        return self.known(np.array(sorted(self.count(text).items()), np.int32).tobytes())
 
 
 def held_out(doc_id: Column) -> Column:
@@ -122,6 +122,7 @@ def held_out(doc_id: Column) -> Column:
 
 def _count_runs(batches):
     """Of each run of letters: toxic and clean examples that have it."""
+    held("toxicity")  # frees what earlier steps have left
     for batch in batches:
         counts = [Counter(), Counter()]
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
