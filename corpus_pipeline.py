@@ -39,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that many sites share; those with nothing else are dropped."""
-    cut = remove_shared_lines(docs).where("removed_lines = 0 OR trim(text) != ''")
+    cut = remove_shared_lines(docs).where(r"removed_lines = 0 OR text RLIKE '[^ \\n]'")
     return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
