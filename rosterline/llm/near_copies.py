@@ -8,8 +8,8 @@ repeated ones being told apart by their number. Texts that are mostly alike in c
 and order agree in one of these samples almost surely. The samples only bring texts
 together; as one changed word changes five shingles, shingles would judge them harshly.
 
-In a bucket of equal samples every text is aligned with one leader, not with all
-others. Where a bucket then still holds several groups, its texts are sampled again
+In a bucket of equal samples with few texts all are aligned with each other. In a
+larger one every text is aligned with one leader only. Where a bucket then still holds several groups, its texts are sampled again
 without the shingles that the leader has too. Whatever brought them together is gone by
 that: a text can be nearer to another than to the leader only by what the leader lacks.
 So texts around one common passage part ways, while near copies meet again under a new
@@ -36,6 +36,8 @@ WORDS, SIMILAR = 5, 0.85
 SAMPLES, SAMPLED = 16, 3
 #: Shingles of a sample of what a text has and its leader lacks, which is mostly little.
 REST_SAMPLED = 2
+#: Texts of a bucket that are still compared each with each: no more than 31 for any text.
+FEW = 32
 _DRAW = np.random.default_rng(2014)
 _ODD = lambda size: _DRAW.integers(0, 2**63, size, np.uint64) << np.uint64(1) | np.uint64(1)
 _BYTES, _PLACES, _SEEDS = _ODD(256), _ODD(WORDS), _ODD(SAMPLES)[:, None]
@@ -171,9 +173,12 @@ def _meet(batches):
     words, runs = lru_cache(2048)(word_hashes), lru_cache(2048)(shingles)  # leaders come again and again
     for batch in batches:
         near, buckets = [], []
-        rows = [batch[c].to_pylist() for c in ("text", "leader_text", "leader")]
-        for text, leader_text, leader in zip(*rows, strict=True):
+        rows = [batch[c].to_pylist() for c in ("text", "leader_text", "leader", "leads")]
+        for text, leader_text, leader, leads in zip(*rows, strict=True):
             near.append(similarity(words(text), words(leader_text)) > 0)
+            if not leads:
+                buckets.append(None)
+                continue
             found = runs(text)
             own = found[~np.isin(found, runs(leader_text))]
             drawn = samples(own, REST_SAMPLED)
@@ -218,7 +223,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
         leader = F.min(F.struct(F.xxhash64("whole").alias("hash"), "whole"))["whole"].alias("leader")
         owners = [F.min("own").alias("a"), F.max("own").alias("b"), F.count("*").alias("n")]
         several = stage(members.groupBy("bucket").agg(leader, *owners).where("a < b").drop("a", "b"), "open-buckets")
-        pairs = join_by_key(members, several, ["bucket"], "n").where("whole != leader").select("whole", "leader").distinct()
+        large = join_by_key(members, several.where(F.col("n") > FEW), ["bucket"], "n").where("whole != leader")
+        few = members.join(several.where(F.col("n") <= FEW).select("bucket"), "bucket")
+        others = few.select("bucket", F.col("whole").alias("leader"), F.col("own").alias("other"))
+        small = few.join(others, "bucket").where("whole < leader AND own != other")
+        both = large.select("whole", "leader", F.lit(True).alias("leads")).union(small.select("whole", "leader", F.lit(False)))
+        pairs = both.groupBy("whole", "leader").agg(F.max("leads").alias("leads"))
         met = stage(
             pairs.join(contents, "whole").join(leader_texts, "leader").repartition(tasks).mapInArrow(
                 _meet, "whole bigint, leader bigint, near boolean, buckets array<bigint>"
