@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterline.llm.components import connected
 from rosterline.llm.tables import ROW_KEY, held, join_by_key, read_corpus, stage, with_row_key
-from rosterline.operators.clusters import component_labels
 
 #: Words of a shingle, and least similarity in words: about one word in twelve may differ.
 WORDS, SIMILAR = 5, 0.85
@@ -188,6 +188,20 @@ def _meet(batches):
         yield pa.RecordBatch.from_arrays(columns, ["whole", "leader", "near", "buckets"])
 
 
+def _regrouped(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The label of each linked text once ``links`` are added to the ``groups`` so far."""
+    if groups is None:
+        return connected(links.toDF("a", "b")).withColumnRenamed("node", "whole")
+    # Links within a group say nothing new, and groups that links join become one.
+    label = lambda end: groups.select(F.col("whole").alias(end), F.col("label").alias(f"{end}_label"))
+    between = links.join(label("whole"), "whole", "left").join(label("leader"), "leader", "left")
+    between = between.select(F.coalesce("whole_label", "whole").alias("a"), F.coalesce("leader_label", "leader").alias("b"))
+    joined = connected(between)
+    new = joined.select(F.col("node").alias("whole"), F.col("label").alias("later"))
+    old = groups.join(joined.toDF("label", "later"), "label", "left").select("whole", F.coalesce("later", "label").alias("label"))
+    return stage(old.unionByName(new.toDF("whole", "label").join(groups, "whole", "left_anti")), "groups")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """The group of near copies of every document: one row per different row of ``docs``.
 
@@ -216,7 +230,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     leader_texts = contents.select(F.col("whole").alias("leader"), F.col("text").alias("leader_text"))
     # Comparing is much work for little data, so it is spread by hand over all cores.
     tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
-    links = None
+    groups = None
     members = members.withColumn("own", F.col("whole"))
     while True:
         # The hash chooses leaders; they never come back under one they have led.
@@ -237,13 +251,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
         )
         if met.isEmpty():
             break
-        found = met.where("near").select("whole", "leader")
-        links = found if links is None else links.union(found)
-        groups = component_labels(links.select(F.col("whole").alias("ek"), F.col("leader").alias("uk")))
-        groups = groups.select(F.col("key").alias("whole"), F.col("lab").alias("label"))
+        groups = _regrouped(groups, met.where("near").select("whole", "leader"))
         again = met.select("whole", F.explode("buckets").alias("bucket")).join(groups, "whole", "left")
         members = stage(again.select("whole", "bucket", F.coalesce("label", "whole").alias("own")), "bucket-members")
-    if links is None:
+    if groups is None:
         grouped = rows.withColumn("own", F.col("whole"))
     else:
         grouped = rows.join(groups, "whole", "left").withColumn("own", F.coalesce("label", "whole"))
