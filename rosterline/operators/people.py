@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.functions.stamps import ntz_lit
 from rosterline.operators import checks
 from rosterline.operators.merge import cut_to_limits
 
@@ -63,3 +66,71 @@ def judge_records(records: DataFrame, users: DataFrame) -> DataFrame:
         .withColumn("valid", F.size("reasons") == 0)
         .drop("_winner")
     )
+
+
+def compare_with_users(records: DataFrame, users: DataFrame) -> DataFrame:
+    """How the merged ``records`` and ``users`` agree: one row per username of either side.
+
+    status is not_loaded, not_delivered, differs or same. differing names the fields whose
+    sent value is not the stored one; trailing spaces do not count, and a field that no
+    drop fills agrees with anything.
+    """
+    fields = ["email", "first_name", "last_name"]
+    stored = users.select("username", F.col("id").alias("stored_id"), F.struct(*fields).alias("stored"))
+    sent = records.select("username", "last_landed_at", F.struct(*fields).alias("sent"))
+    differs = lambda c: F.col(f"sent.{c}").isNotNull() & ~F.rtrim(F.col(f"sent.{c}")).eqNullSafe(F.rtrim(F.col(f"stored.{c}")))
+    found = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in fields]))
+    status = (
+        F.when(F.col("stored").isNull(), "not_loaded")
+        .when(F.col("sent").isNull(), "not_delivered")
+        .when(F.size("differing") > 0, "differs")
+        .otherwise("same")
+    )
+    on_both = F.col("stored").isNotNull() & F.col("sent").isNotNull()
+    both = sent.join(stored, "username", "full").withColumn(
+        "differing", F.when(on_both, found).otherwise(F.array().cast("array<string>"))
+    )
+    return both.select("username", status.alias("status"), "differing", "stored_id", "last_landed_at")
+
+
+def profile_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row for each text column: gaps, different values, lengths and the commonest value.
+
+    Of equally common values the smallest by code point is named. Values are counted
+    before they are compared, so one that fills most rows costs no more than a rare one.
+    Without rows every column still has its line.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    counted = rows.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    given, size = F.col("value").isNotNull(), F.char_length("value").cast("bigint")
+    found = counted.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(~given, F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.trim("value") == "", F.col("n"))).alias("blanks"),
+        F.count("value").alias("distinct_values"),
+        F.min(size).alias("min_length"),
+        F.max(size).alias("max_length"),
+        F.min(F.when(given, F.struct((-F.col("n")).alias("fewer"), "value"))).alias("top"),
+    )
+    names = rows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
+    return names.join(found, "column_name", "left").select(
+        "column_name", *map(count, ["rows", "nulls", "blanks", "distinct_values"]), "min_length", "max_length",
+        F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.fewer"), F.lit(0)).alias("top_rows"),
+    )
+
+
+def with_erasure(staged: DataFrame, removed: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``staged`` with erased: whether a row from before ``as_of`` names one of the ``removed`` users.
+
+    ``staged`` has usernames. A row names a user by exactly the username, or by the email
+    in any case and with any spaces around it. Empty usernames, blank emails and the
+    placeholder email name nobody.
+    """
+    mailbox = lambda column: F.lower(F.trim(column))
+    names = removed.where("username != ''").select("username", F.lit(True).alias("_by_name")).distinct()
+    emails = removed.select(mailbox("email").alias("_mailbox"), F.lit(True).alias("_by_email")).distinct()
+    emails = emails.where(~F.col("_mailbox").isin("", PLACEHOLDER_EMAIL))
+    matched = staged.withColumn("_mailbox", mailbox("email")).join(names, "username", "left").join(emails, "_mailbox", "left")
+    erased = F.coalesce("_by_name", "_by_email", F.lit(False)) & (F.col("landed_at") < ntz_lit(as_of))
+    return matched.withColumn("erased", erased).select(*staged.columns, "erased")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rosterline.functions.stamps import day_start
 from rosterline.operators import checks, freshness, merge, people, retention
 from rosterline.operators.audit import RunLog, append_rows
-from rosterline.operators.users import transform_users
+from rosterline.operators.users import transform_users, with_username
 from rosterline.plans.runclock import run_clock
 from rosterline.session import build_session
 from rosterline.sources import landing
@@ -269,6 +269,22 @@ def retention_sweep(users_table: VersionedTable, as_of: dt.datetime, removals_pa
     return removed
 
 
+def erase_removed_people(staged_table: VersionedTable, users: DataFrame, as_of: dt.datetime, log_path: str) -> DataFrame:
+    """Replace the staged rows by those that name no user whose retention ended by ``as_of``.
+
+    How many rows of each drop go is logged first, without anything about the people. A
+    run that finds nothing to erase changes neither the table nor the log.
+    """
+    staged = staged_table.read()
+    removed = retention.with_expiry(users, as_of).where("expired")
+    judged = people.with_erasure(with_username(staged), removed, as_of)
+    erased = materialize(judged.where("erased").groupBy("drop_name").agg(F.count("*").alias("erased_rows")))
+    if not erased.isEmpty():
+        erased.write.mode("overwrite").parquet(f"{log_path}/as_of={as_of:%Y%m%dT%H%M%S}")
+        staged_table.replace(judged.where("NOT erased").select(staged.columns), operation=f"erasure {as_of}")
+    return staged_table.read()
+
+
 def main(argv: list[str] | None = None) -> int:
     """Run the daily load from the command line.
 

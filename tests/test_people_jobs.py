@@ -11,6 +11,8 @@ from rosterline.operators import near_keys, people, retention
 from rosterline.operators.history import user_versions
 from rosterline.operators.merge import UPDATABLE, update_with_touch
 from rosterline.plans import people_jobs, table_jobs
+from rosterline.plans.loads import erase_removed_people
+from rosterline.tables.store import VersionedTable
 
 RUN = dt.datetime(2026, 1, 12, 6)
 
@@ -156,3 +158,22 @@ def test_freshness_is_recorded(spark, base, scratch):
         quality = spark.read.parquet(f"{work}/audit/data_quality_results").collect()
         assert [(r["check_name"], r["passed"]) for r in quality] == [("has_data", flag == 1)]
     assert table_jobs.filter_since_date(spark, base).count() > 0
+
+
+def test_erasure_is_logged_and_final(spark, base, scratch):
+    kept = people_jobs.erase_removed_people(spark, base, work_dir=scratch)
+    before = spark.read.parquet(f"{base}/person_rows.parquet")
+    log = spark.read.parquet(f"{scratch}/erasures")
+    assert set(log.columns) == {"drop_name", "erased_rows", "as_of"}
+    assert log.agg(F.sum("erased_rows")).first()[0] == before.count() - kept.count() > 0
+    table = VersionedTable(spark, f"{scratch}/staged")
+    users = spark.read.parquet(f"{base}/stored_users.parquet")
+    versions = table.versions().count()
+    assert erase_removed_people(table, users, people_jobs.ERASURE_DAY, f"{scratch}/erasures").count() == kept.count()
+    assert table.versions().count() == versions
+
+
+def test_profile_of_no_rows(spark):
+    empty = spark.createDataFrame([], "a string, b string")
+    nothing = (0, 0, 0, 0, None, None, None, 0)
+    assert sorted(map(tuple, people.profile_columns(empty, ["a", "b"]).collect())) == [("a", *nothing), ("b", *nothing)]
