@@ -197,6 +197,8 @@ def _regrouped(groups: DataFrame | None, links: DataFrame) -> DataFrame:
     between = links.join(label("whole"), "whole", "left").join(label("leader"), "leader", "left")
     between = between.select(F.coalesce("whole_label", "whole").alias("a"), F.coalesce("leader_label", "leader").alias("b"))
     joined = connected(between)
+    if joined.isEmpty():
+        return groups
     new = joined.select(F.col("node").alias("whole"), F.col("label").alias("later"))
     old = groups.join(joined.toDF("label", "later"), "label", "left").select("whole", F.coalesce("later", "label").alias("label"))
     return stage(old.unionByName(new.toDF("whole", "label").join(groups, "whole", "left_anti")), "groups")
@@ -237,6 +239,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         leader = F.min(F.struct(F.xxhash64("whole").alias("hash"), "whole"))["whole"].alias("leader")
         owners = [F.min("own").alias("a"), F.max("own").alias("b"), F.count("*").alias("n")]
         several = stage(members.groupBy("bucket").agg(leader, *owners).where("a < b").drop("a", "b"), "open-buckets")
+        if several.isEmpty():
+            break
         large = join_by_key(members, several.where(F.col("n") > FEW), ["bucket"], "n").where("whole != leader")
         few = members.join(several.where(F.col("n") <= FEW).select("bucket"), "bucket")
         others = few.select("bucket", F.col("whole").alias("leader"), F.col("own").alias("other"))
@@ -249,8 +253,6 @@ def near_copies(docs: DataFrame) -> DataFrame:
             ),
             "met-leaders",
         )
-        if met.isEmpty():
-            break
         groups = _regrouped(groups, met.where("near").select("whole", "leader"))
         again = met.select("whole", F.explode("buckets").alias("bucket")).join(groups, "whole", "left")
         members = stage(again.select("whole", "bucket", F.coalesce("label", "whole").alias("own")), "bucket-members")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from rosterline.llm import components
 from rosterline.llm.components import connected
 
 
@@ -23,8 +24,10 @@ DRAWN = random.Random(5)
 LOOSE = [(DRAWN.randrange(1000, 1200), DRAWN.randrange(1000, 1200)) for _ in range(110)]
 
 
+@pytest.mark.parametrize("few", [0, 40, components.FEW_LINKS])
 @pytest.mark.parametrize("links", [CHAIN + STAR + LOOSE + STAR[:5], [(-3, 9)], []])
-def test_labels_are_components(spark, links):
+def test_labels_are_components(spark, monkeypatch, links, few):
+    monkeypatch.setattr(components, "FEW_LINKS", few)
     links = [(a, b) for a, b in links if a != b]
     rows = links + [(5000, 5000), (None, 1), (2, None)]
     found = {}
