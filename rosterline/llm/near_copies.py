@@ -254,8 +254,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
             "met-leaders",
         )
         groups = _regrouped(groups, met.where("near").select("whole", "leader"))
-        again = met.select("whole", F.explode("buckets").alias("bucket")).join(groups, "whole", "left")
-        members = stage(again.select("whole", "bucket", F.coalesce("label", "whole").alias("own")), "bucket-members")
+        again = met.where("buckets IS NOT NULL").join(groups, "whole", "left").withColumn("own", F.coalesce("label", "whole"))
+        members = stage(again.select("whole", "own", F.explode("buckets").alias("bucket")), "bucket-members")
     if groups is None:
         grouped = rows.withColumn("own", F.col("whole"))
     else:
