@@ -29,7 +29,9 @@ def one_apart(left: DataFrame, left_key: str, right: DataFrame, right_key: str)
 
     Characters are code points, case and accents count, and equal keys are no pair.
     Each pair comes once if keys are unique on both sides. Columns must differ in name.
-    The join is on forms of the keys, as many for a key as it has characters, twice.
+    The join is on forms of the keys, as many for a key as it has characters, twice. Spark
+    takes them to be as few as the keys, so it is told not to send them all to every executor.
     """
-    pairs = _forms(left, left_key, 0, -1).join(_forms(right, right_key, -1, 0), ["place", "form"])
+    forms = _forms(right, right_key, -1, 0).hint("merge")
+    pairs = _forms(left, left_key, 0, -1).join(forms, ["place", "form"])
     return pairs.where(F.col(left_key) != F.col(right_key)).drop("place", "form")

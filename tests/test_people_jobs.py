@@ -42,6 +42,12 @@ def test_keys_one_apart(spark):
     assert found == sorted((a, b) for a in keys for b in keys if one_apart(a, b))
 
 
+def test_forms_of_keys_are_not_broadcast(spark, capsys):
+    left, right = (spark.sql(f"SELECT string(id) AS {c} FROM range(100)") for c in "lr")  # known to be small
+    near_keys.one_apart(left, "l", right, "r").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_near_matches_with_stored(spark, base):
     users = rows(spark.read.parquet(f"{base}/stored_users.parquet"))
     staged = spark.read.parquet(f"{base}/person_rows.parquet").withColumn("username", make_username("first_name", "last_name"))
