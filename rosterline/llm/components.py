@@ -1,57 +1,15 @@
-"""Which items links join, directly or over others."""
+"""Which documents or vectors links join, directly or over others."""
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rosterline.llm.tables import stage
+from rosterline.operators import components
 
-#: So few links are quicker joined by one task than by further rounds over the cluster.
-FEW_LINKS = 10_000
-
-
-def _join_few(batches):
-    """``node`` and ``label`` of at most :data:`FEW_LINKS` links."""
-    parents = {}
-
-    def first(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = node = parents[parents[node]]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            a, b = sorted((first(a), first(b)))
-            parents[b] = a
-    nodes = list(parents)
-    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(first, nodes), pa.int64())], ["node", "label"])
+#: So few links are joined by one task.
+FEW_LINKS = components.FEW_LINKS
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for both ends of all ``links`` (bigint columns a and b).
-
-    Nodes have the same label if and only if links connect them; the label is one of them.
-    A link with a NULL end, or from a node to itself, counts for nothing.
-
-    Randomised contraction: every node joins the neighbour, or itself, that comes first
-    in an order drawn anew for each round, and links then lead between those. Whatever
-    the shape of the graph, a constant share of the nodes is expected to go each round,
-    and groups around a common centre go in one or two. One task joins the last few links.
-    """
-    links, steps = stage(links.select("a", "b").where("a != b").distinct(), "links"), []
-    while links.count() > FEW_LINKS:
-        place = lambda node: F.struct(F.xxhash64(F.lit(len(steps)), node).alias("hash"), F.col(node).alias("node"))
-        ends = links.union(links.select("b", "a"))
-        joined = ends.select("a", place("b").alias("near")).groupBy("a").agg(F.min("near").alias("near"))
-        steps.append(stage(joined.select(F.col("a").alias("node"), F.least(place("a"), "near")["node"].alias("label")), "joined-nodes"))
-        a, b = (steps[-1].select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")) for end in "ab")
-        left = links.join(a, "a").join(b, "b").where("a_label != b_label")
-        left = left.select(F.least("a_label", "b_label").alias("a"), F.greatest("a_label", "b_label").alias("b"))
-        links = stage(left.distinct(), "links")
-    labels, *later = [*steps, stage(links.coalesce(1).mapInArrow(_join_few, "node bigint, label bigint"), "joined-nodes")]
-    for step in later:
-        again = step.select(F.col("node").alias("label"), F.col("label").alias("later"))
-        labels = labels.join(again, "label", "left").select("node", F.coalesce("later", "label").alias("label"))
-    return stage(labels, "labels") if later else labels
+    """``node`` and ``label`` for both ends of all ``links``: see :func:`rosterline.operators.components.connected`."""
+    return components.connected(links, FEW_LINKS)

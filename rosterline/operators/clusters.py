@@ -6,14 +6,10 @@ each row joins its email key and its username key, so edges are the distinct
 (email, username) pairs and a key held by many rows (a placeholder email) is
 one node, not a clique.
 
-Components come from alternating large-star and small-star contractions
-(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): each
-step links nodes towards the smallest key in their neighbourhood while keeping
-components, so the edges settle into one star per component around its
-smallest key in a logarithmic number of rounds for typical graphs. Each step
-is a map-side-combined ``min`` and a join, checkpointed to cut the lineage;
-edges never outnumber the input's and no group's pairs are ever formed. The
-cluster's representative is then the smallest member row per component.
+Keys get numbers first, and :func:`rosterline.operators.components.connected`
+joins those: its links grow fewer each round, and no group's pairs are ever
+formed. The cluster's representative is then the smallest member row per
+component.
 """
 
 from __future__ import annotations
@@ -21,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.operators.materialize import materialize
+from rosterline.operators.components import connected
+from rosterline.operators.materialize import materialize, written
 
 ROW_KEY = ["drop_name", "line_no", "landed_at"]
 
@@ -94,19 +91,26 @@ def component_labels(keyed: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return materialize(centre.unionByName(alone))
 
 
+def _with_component(keyed: DataFrame) -> DataFrame:
+    """Add comp, the same number for rows of one component, NULL for rows without keys."""
+    keys = keyed.select(F.explode(F.array("ek", "uk")).alias("key")).where("key IS NOT NULL").distinct()
+    # Written out, because numbering the keys again could give them other numbers.
+    numbers = written(keys.withColumn("number", F.monotonically_increasing_id()))
+    number = lambda key, name: numbers.select(F.col("key").alias(key), F.col("number").alias(name))
+    numbered = written(keyed.join(number("ek", "e"), "ek", "left").join(number("uk", "u"), "uk", "left").drop("ek", "uk"))
+    joined = connected(numbered.select(F.col("e").alias("a"), F.col("u").alias("b")))
+    # Both keys of a row are in one component, so either leads to it.
+    rows = numbered.withColumn("node", F.coalesce("e", "u")).join(joined, "node", "left")
+    return written(rows.withColumn("comp", F.coalesce("label", "node")).drop("e", "u", "node", "label"))
+
+
 def identity_clusters(rows: DataFrame) -> DataFrame:
     """Per input row: its cluster's smallest member and the cluster's row count.
 
     ``rows`` needs ``drop_name``, ``line_no``, ``landed_at``, ``email`` and
     ``username``. A row without keys is a cluster of one, even when repeated.
     """
-    keyed = materialize(_keys(rows))
-    labels = component_labels(keyed)
-    with_comp = (
-        keyed.join(labels.select(F.col("key").alias("ek"), F.col("lab").alias("le")), "ek", "left")
-        .join(labels.select(F.col("key").alias("uk"), F.col("lab").alias("lu")), "uk", "left")
-        .withColumn("comp", F.coalesce("le", "lu"))
-    )
+    with_comp = _with_component(_keys(rows))
     per_comp = (
         with_comp.where(F.col("comp").isNotNull())
         .groupBy("comp")

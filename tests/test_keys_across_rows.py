@@ -109,3 +109,17 @@ def test_suffix_and_clusters_on_tables(spark, scale):
     assert got == want
     got_c = sorted(map(tuple, table_jobs.identity_clusters(spark, base).collect()), key=repr)
     assert got_c == brute_clusters(rows)
+
+
+def test_short_chains_take_no_rounds_over_the_cluster(spark):
+    # Made-up people: each shares a username with the one before and an email with the next.
+    people = [("d", i, f"m{i // 2}", f"u{(i + 1) // 2}") for i in range(40)]
+    rows = spark.createDataFrame(people, "drop_name string, line_no bigint, email string, username string")
+    spark.sparkContext.setJobGroup("chain", "chain")
+    try:
+        found = clusters.identity_clusters(rows.selectExpr("*", "timestamp_ntz'2026-01-01' AS landed_at")).collect()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("chain")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {(r.rep_line_no, r.cluster_rows) for r in found} == {(0, 40)} and len(found) == 40
+    assert len(jobs) < 40, len(jobs)
