@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.llm.components import connected
-from rosterline.llm.tables import ROW_KEY, held, join_by_key, read_corpus, stage, with_row_key
+from rosterline.llm.tables import ROW_KEY, held, join_by_key, read_corpus, small_batches, stage, with_row_key
 
 #: Words of a shingle, and least similarity in words: about one word in twelve may differ.
 WORDS, SIMILAR = 5, 0.85
@@ -152,7 +152,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> float:
 
 def _sketch(batches):
     held("near copies")  # frees what earlier steps have left
-    for batch in batches:
+    for batch in small_batches(batches):
         found = [shingles(t or "") for t in batch["text"].to_pylist()]
         drawn = [samples(f) for f in found]
         buckets = [_mix((d * _PLACES[: d.shape[1]]).sum(1, dtype=np.uint64)).view(np.int64) for d in drawn]
@@ -171,7 +171,7 @@ def _sketch(batches):
 def _meet(batches):
     """Whether each text is near its leader, and the buckets of what the leader lacks."""
     words, runs = lru_cache(2048)(word_hashes), lru_cache(2048)(shingles)  # leaders come again and again
-    for batch in batches:
+    for batch in small_batches(batches):
         near, buckets = [], []
         rows = [batch[c].to_pylist() for c in ("text", "leader_text", "leader", "leads")]
         for text, leader_text, leader, leads in zip(*rows, strict=True):

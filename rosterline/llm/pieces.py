@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rosterline.llm.tables import held, read_corpus
+from rosterline.llm.tables import held, read_corpus, small_batches
 
 SPACE = "▁"
 _WORDS = re.compile(" ( *[^ ]*)")
@@ -234,7 +234,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches):
         own = encoder(model_file)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [own.encode(text or "") for text in batch["text"].to_pylist()]
             ends = array("i", [0])
             for ids, _ in found:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,17 @@ def held(key: Hashable, make: Callable[[], Any] = dict) -> Any:
     return _held[key]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``.
+
+    What a Python worker makes of a batch of texts takes several times their room, and
+    all workers of an executor do so at once.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def read_corpus(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder ``base``, one file or many."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")

@@ -1,10 +1,12 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from rosterline.llm.pieces import PieceEncoder, encode_pieces
+from rosterline.llm.tables import small_batches
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -43,3 +45,10 @@ def test_whole_documents(spark, sf001, library):
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
     for row in encode_pieces(docs, MODEL).collect():
         assert row["ids"] == library.encode(texts[row["doc_id"]])
+
+
+def test_large_batches_are_encoded_in_parts():
+    batch = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(1200)]})
+    parts = list(small_batches([batch, batch.slice(0, 0)]))
+    assert max(p.num_rows for p in parts) == 500
+    assert [t for p in parts for t in p["text"].to_pylist()] == batch["text"].to_pylist()
