@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.stamps import ntz_lit
 from rosterline.operators import checks
+from rosterline.operators.materialize import written
 from rosterline.operators.merge import cut_to_limits
 
 #: What a person's record is made of.
 FIELDS = ["source_id", "first_name", "last_name", "email", "phone", "address", "gender", "country"]
 #: The email that stands for an unknown one.
 PLACEHOLDER_EMAIL = "unknown@placeholder.invalid"
+#: Rows of a file that share one bitmap: as many as ``bitmap_construct_agg`` takes.
+BLOCK = 32_768
 
 
 def _filled(name: str) -> Column:
@@ -123,14 +126,25 @@ def profile_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
 def with_erasure(staged: DataFrame, removed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """``staged`` with erased: whether a row from before ``as_of`` names one of the ``removed`` users.
 
-    ``staged`` has usernames. A row names a user by exactly the username, or by the email
-    in any case and with any spaces around it. Empty usernames, blank emails and the
-    placeholder email name nobody.
+    ``staged`` is read from Parquet files and has usernames. A row names a user by exactly
+    the username, or by the email in any case and with any spaces around it. Empty
+    usernames, blank emails and the placeholder email name nobody.
+
+    Only the keys and places of rows are shuffled. The places to erase come back as one
+    bit for each row of a file, small enough to broadcast, so that whole rows stay where they are.
     """
     mailbox = lambda column: F.lower(F.trim(column))
-    names = removed.where("username != ''").select("username", F.lit(True).alias("_by_name")).distinct()
-    emails = removed.select(mailbox("email").alias("_mailbox"), F.lit(True).alias("_by_email")).distinct()
-    emails = emails.where(~F.col("_mailbox").isin("", PLACEHOLDER_EMAIL))
-    matched = staged.withColumn("_mailbox", mailbox("email")).join(names, "username", "left").join(emails, "_mailbox", "left")
-    erased = F.coalesce("_by_name", "_by_email", F.lit(False)) & (F.col("landed_at") < ntz_lit(as_of))
+    names = removed.where("username != ''").select("username")
+    emails = removed.select(mailbox("email").alias("_mailbox")).where(~F.col("_mailbox").isin("", PLACEHOLDER_EMAIL))
+    placed = staged.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    placed = placed.withColumns({"_block": F.expr(f"_row DIV {BLOCK}"), "_place": F.col("_row") % BLOCK})
+    old = placed.where(F.col("landed_at") < ntz_lit(as_of)).withColumn("_mailbox", mailbox("email"))
+    place = ["_file", "_block", "_place"]
+    by_name = old.select("username", *place).join(names, "username", "left_semi").select(place)
+    by_email = old.select("_mailbox", *place).join(emails, "_mailbox", "left_semi").select(place)
+    blocks = by_name.union(by_email).repartition("_file", "_block").groupBy("_file", "_block")
+    found = written(blocks.agg(F.bitmap_construct_agg("_place").alias("_erased")))
+    byte = F.conv(F.hex(F.expr("substring(_erased, int(_place DIV 8) + 1, 1)")), 16, 10).cast("int")
+    erased = F.coalesce(F.getbit(byte, (F.col("_place") % 8).cast("int")) == 1, F.lit(False))
+    matched = placed.join(F.broadcast(found), ["_file", "_block"], "left")
     return matched.withColumn("erased", erased).select(*staged.columns, "erased")

@@ -179,6 +179,30 @@ def test_erasure_is_logged_and_final(spark, base, scratch):
     assert table.versions().count() == versions
 
 
+def test_erasure_leaves_whole_rows_in_place(spark, scratch, capsys):
+    """Over several files and blocks of rows, with removed users too many to broadcast."""
+    n = 3 * people.BLOCK
+    staged = spark.range(0, n, 1, 2).selectExpr(
+        "concat('u', id) AS username", "concat(' U', id, '@x.example ') AS email", "id",
+        "if(id % 5 = 0, TIMESTAMP_NTZ'2025-03-01', TIMESTAMP_NTZ'2024-03-01') AS landed_at",
+    )
+    staged.write.parquet(f"{scratch}/staged")
+    removed = spark.range(n).where("id % 7 = 0 OR id % 11 = 0").selectExpr(
+        "if(id % 7 = 0, concat('u', id), '') AS username", "if(id % 11 = 0, concat('u', id, '@X.example'), '') AS email"
+    )
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = people.with_erasure(spark.read.parquet(f"{scratch}/staged"), removed, dt.datetime(2025, 1, 1))
+        found = {r["id"] for r in judged.where("erased").collect()}
+        judged.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {i for i in range(n) if i % 5 and (i % 7 == 0 or i % 11 == 0)}
+    assert judged.count() == n
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_profile_of_no_rows(spark):
     empty = spark.createDataFrame([], "a string, b string")
     nothing = (0, 0, 0, 0, None, None, None, 0)
