@@ -247,6 +247,27 @@ def test_daily_load_skip_conflicts_drops_taken_usernames(spark, scratch):
     assert skipped == [2]
 
 
+def _counted(spark, df):
+    """``df`` with usernames that count in the accumulator how often one is derived."""
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def same(name):
+        derived.add(1)
+        return name
+
+    return df.withColumn("username", same("username")), derived
+
+
+def test_clean_load_derives_usernames_once(spark, scratch):
+    users = VersionedTable(spark, f"{scratch}/users")
+    users.create(_users(spark, [(1, "svc", "svc@x", "S", "V")]))
+    rows = spark.range(50).selectExpr("concat('u', id) username", "concat(id, '@x') email", "'A' first_name", "'B' last_name")
+    batch, derived = _counted(spark, rows)
+    assert loads.load_clean_rows(spark, batch, users, RUN, f"{scratch}/quarantine").count() == 51
+    assert derived.value == 50
+
+
 def test_daily_load_fails_without_input(spark, scratch):
     users = VersionedTable(spark, f"{scratch}/users")
     users.create(_users(spark, [(1, "svc", "svc@x", "S", "V")]))
