@@ -268,6 +268,24 @@ def test_clean_load_derives_usernames_once(spark, scratch):
     assert derived.value == 50
 
 
+def test_daily_load_derives_usernames_once(spark, scratch, monkeypatch):
+    users = VersionedTable(spark, f"{scratch}/users")
+    users.create(_users(spark, [(1, "svc", "svc@x", "S", "V")]))
+    files = _landing(spark, [("a.csv", "first_name,last_name,email\nJan,Novák,jan@x\nEva,Malá,eva@x\n")])
+    transform, counts = loads.transform_users, []
+
+    def counted(records, run_ts):
+        rows, derived = _counted(spark, transform(records, run_ts))
+        counts.append(derived)
+        return rows
+
+    monkeypatch.setattr(loads, "transform_users", counted)
+    result = loads.daily_user_load(spark, files, users, RUN, f"{scratch}/audit", f"{scratch}/archive",
+                                   skip_username_conflicts=True)
+    assert result.status == "success"
+    assert [c.value for c in counts] == [2]
+
+
 def test_daily_load_fails_without_input(spark, scratch):
     users = VersionedTable(spark, f"{scratch}/users")
     users.create(_users(spark, [(1, "svc", "svc@x", "S", "V")]))
