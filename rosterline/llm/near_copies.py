@@ -9,12 +9,11 @@ and order agree in one of these samples almost surely. The samples only bring te
 together; as one changed word changes five shingles, shingles would judge them harshly.
 
 In a bucket of equal samples with few texts all are aligned with each other. In a
-larger one every text is aligned with one leader only. Where a bucket then still holds several groups, its texts are sampled again
-without the shingles that the leader has too. Whatever brought them together is gone by
-that: a text can be nearer to another than to the leader only by what the leader lacks.
-So texts around one common passage part ways, while near copies meet again under a new
-leader, until every bucket is one group. No link is given up, and yet a large group
-costs a few alignments a text.
+larger one every text is aligned with one leader only, which joins most copies. Where
+such a bucket still holds several groups, its texts are compared in blocks: how many words
+two of them share is counted at once for many, and only those of different groups that
+share enough are aligned. So no two texts of a bucket stay uncompared, and yet no table of
+their pairs is made, however many are loosely alike.
 """
 
 from __future__ import annotations
@@ -34,10 +33,10 @@ WORDS, SIMILAR = 5, 0.85
 #: Samples of a text and shingles of a sample. If one word in twenty differs, one pair of
 #: texts in 100 has no sample in common.
 SAMPLES, SAMPLED = 16, 3
-#: Shingles of a sample of what a text has and its leader lacks, which is mostly little.
-REST_SAMPLED = 2
-#: Texts of a bucket that are still compared each with each: no more than 31 for any text.
+#: Texts of a bucket that are aligned each with each: no more than 31 for any text.
 FEW = 32
+#: Words of a block of texts, and how many a text counts for at least. A task holds two blocks.
+BLOCK_WORDS, LEAST_WORDS = 250_000, 250
 _DRAW = np.random.default_rng(2014)
 _ODD = lambda size: _DRAW.integers(0, 2**63, size, np.uint64) << np.uint64(1) | np.uint64(1)
 _BYTES, _PLACES, _SEEDS = _ODD(256), _ODD(WORDS), _ODD(SAMPLES)[:, None]
@@ -71,6 +70,18 @@ def word_hashes(text: str) -> np.ndarray:
     return _mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def _told_apart(found: np.ndarray) -> np.ndarray:
+    """The same hashes, but others for the second, third and later times that one comes."""
+    order = np.argsort(found, kind="stable")
+    ranked = found[order]
+    places = np.arange(len(found))
+    firsts = np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), places, 0))
+    again = firsts != places
+    found = found.copy()
+    found[order[again]] = _mix(ranked[again] + (places - firsts)[again].astype(np.uint64) * np.uint64(_BASE))
+    return found
+
+
 def shingles(text: str) -> np.ndarray:
     """Hashes of all runs of five words, each told apart from its earlier repeats.
 
@@ -81,20 +92,13 @@ def shingles(text: str) -> np.ndarray:
     if not size:
         return words
     count = len(words) - size + 1
-    found = _mix(sum(words[i : i + count] * _PLACES[i] for i in range(size)))
-    order = np.argsort(found, kind="stable")
-    ranked = found[order]
-    places = np.arange(count)
-    firsts = np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), places, 0))
-    again = firsts != places
-    found[order[again]] = _mix(ranked[again] + (places - firsts)[again].astype(np.uint64) * np.uint64(_BASE))
-    return found
+    return _told_apart(_mix(sum(words[i : i + count] * _PLACES[i] for i in range(size))))
 
 
-def samples(found: np.ndarray, sampled: int = SAMPLED) -> np.ndarray:
+def samples(found: np.ndarray) -> np.ndarray:
     """Order MinHash: a row for each sample with its shingles in the order of the text."""
-    if len(found) > sampled:
-        places = np.sort(np.argpartition(found * _SEEDS, sampled, axis=1)[:, :sampled], axis=1)
+    if len(found) > SAMPLED:
+        places = np.sort(np.argpartition(found * _SEEDS, SAMPLED, axis=1)[:, :SAMPLED], axis=1)
         chosen = found[places]
     else:
         chosen = np.repeat(found[None], SAMPLES, axis=0)
@@ -163,45 +167,64 @@ def _sketch(batches):
         columns = [
             *[batch[k] for k in ROW_KEY],
             pa.array(whole, pa.int64()),
+            pa.array([len(f) for f in found], pa.int64()),
             pa.array([b if len(f) else None for b, f in zip(buckets, found, strict=True)], pa.list_(pa.int64())),
         ]
-        yield pa.RecordBatch.from_arrays(columns, [*ROW_KEY, "whole", "buckets"])
+        yield pa.RecordBatch.from_arrays(columns, [*ROW_KEY, "whole", "size", "buckets"])
 
 
-def _meet(batches):
-    """Whether each text is near its leader, and the buckets of what the leader lacks."""
-    words, runs = lru_cache(2048)(word_hashes), lru_cache(2048)(shingles)  # leaders come again and again
+def _near(batches):
+    """The pairs of texts that are near copies."""
+    words = lru_cache(2048)(word_hashes)  # leaders come again and again
     for batch in small_batches(batches):
-        near, buckets = [], []
-        rows = [batch[c].to_pylist() for c in ("text", "leader_text", "leader", "leads")]
-        for text, leader_text, leader, leads in zip(*rows, strict=True):
-            near.append(similarity(words(text), words(leader_text)) > 0)
-            if not leads:
-                buckets.append(None)
-                continue
-            found = runs(text)
-            own = found[~np.isin(found, runs(leader_text))]
-            drawn = samples(own, REST_SAMPLED)
-            led = np.array(leader).astype(np.uint64)
-            buckets.append(_mix((drawn * _PLACES[: drawn.shape[1]]).sum(1, dtype=np.uint64) + led).view(np.int64)[: len(own) * SAMPLES])
-        columns = [batch["whole"], batch["leader"], pa.array(near), pa.array(buckets, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["whole", "leader", "near", "buckets"])
-
-
-def _regrouped(groups: DataFrame | None, links: DataFrame) -> DataFrame:
-    """The label of each linked text once ``links`` are added to the ``groups`` so far."""
-    if groups is None:
-        return connected(links.toDF("a", "b")).withColumnRenamed("node", "whole")
-    # Links within a group say nothing new, and groups that links join become one.
-    label = lambda end: groups.select(F.col("whole").alias(end), F.col("label").alias(f"{end}_label"))
-    between = links.join(label("whole"), "whole", "left").join(label("leader"), "leader", "left")
-    between = between.select(F.coalesce("whole_label", "whole").alias("a"), F.coalesce("leader_label", "leader").alias("b"))
-    joined = connected(between)
-    if joined.isEmpty():
-        return groups
-    new = joined.select(F.col("node").alias("whole"), F.col("label").alias("later"))
-    old = groups.join(joined.toDF("label", "later"), "label", "left").select("whole", F.coalesce("later", "label").alias("label"))
-    return stage(old.unionByName(new.toDF("whole", "label").join(groups, "whole", "left_anti")), "groups")
+        texts = zip(batch["text"].to_pylist(), batch["leader_text"].to_pylist(), strict=True)
+        near = pa.array([similarity(words(text), words(leader)) > 0 for text, leader in texts], pa.bool_())
+        yield batch.select(["whole", "leader"]).filter(near)
+
+
+def _joined_groups(block: pa.Table) -> pa.Table:
+    """Pairs of groups that near copies among the texts of ``block`` join."""
+    words = sorted(zip(map(word_hashes, block["text"].to_pylist()), block["own"].to_pylist(), strict=True), key=lambda w: len(w[0]))
+    words, own = [w for w, _ in words], np.array([o for _, o in words])
+    sizes = np.array([len(w) for w in words])
+    ends = np.cumsum(sizes)
+    kinds, found = np.unique(np.concatenate([_told_apart(w) for w in words]), return_inverse=True)
+    label, links, here = own.copy(), [], np.zeros(len(kinds), bool)
+    groups, counts = np.unique(own, return_counts=True)
+    # Of two texts in different groups, one at least is outside the largest.
+    for i in np.flatnonzero(own != groups[counts.argmax()]):
+        low, high = np.searchsorted(sizes, [SIMILAR * sizes[i] - 1e-6, sizes[i] / SIMILAR + 1e-6])
+        others = label[low:high] != label[i]
+        if not others.any():
+            continue
+        start, own_words = ends[low] - sizes[low], found[ends[i] - sizes[i] : ends[i]]
+        here[own_words] = True
+        common = np.add.reduceat(here[found[start : ends[high - 1]]], ends[low:high] - sizes[low:high] - start, dtype=np.int64)
+        here[own_words] = False
+        enough = common >= SIMILAR * (sizes[low:high] + sizes[i]) / (1 + SIMILAR) - 1e-9
+        for j in low + np.flatnonzero(others & enough):
+            if label[j] != label[i] and similarity(words[i], words[j]) > 0:
+                links.append((own[i], own[j]))
+                label[label == label[j]] = label[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _compared_in_blocks(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """Pairs of groups (a and b) that near copies within a bucket join.
+
+    ``members`` has bucket, whole, own (the group so far) and size. The texts of a large
+    bucket are dealt to blocks, and every two blocks meet in one task.
+    """
+    weight = F.sum(F.greatest("size", F.lit(LEAST_WORDS)))
+    owners = members.groupBy("bucket").agg(
+        F.min("own").alias("a"), F.max("own").alias("b"), F.ceil(weight / BLOCK_WORDS).cast("int").alias("blocks"), F.count("*").alias("n")
+    )
+    several = stage(owners.where("a < b").drop("a", "b"), "open-buckets")
+    dealt = join_by_key(members, several, ["bucket"], "n").withColumn("block", F.expr("pmod(xxhash64(whole), blocks)"))
+    met = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("blocks = 1 OR block != other")
+    met = met.select("whole", "own", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return met.join(contents, "whole").groupBy("bucket", "low", "high").applyInArrow(_joined_groups, "a bigint, b bigint")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -216,50 +239,35 @@ def near_copies(docs: DataFrame) -> DataFrame:
     # The key comes from the text as it is, so that it names the row of ``docs``.
     keyed = with_row_key(docs.select("doc_id", "text")).withColumn("text", F.coalesce("text", F.lit("")))
     sketched = keyed.select(*ROW_KEY, "text").mapInArrow(
-        _sketch, "_row_id bigint, _row_hash bigint, whole bigint, buckets array<bigint>"
+        _sketch, "_row_id bigint, _row_hash bigint, whole bigint, size bigint, buckets array<bigint>"
     )
     no_text, empty = F.xxhash64(F.lit(None).cast("string")), F.xxhash64(F.lit(""))
     wordless = F.when(F.col("_row_hash") == no_text, empty).otherwise(F.col("_row_hash"))
     rows = stage(sketched.withColumn("whole", F.coalesce("whole", wordless)), "sketches")
-    texts = stage(
-        rows.groupBy("whole").agg(F.min(F.struct(*ROW_KEY)).alias("first"), F.min("buckets").alias("buckets")), "different-texts"
-    )
-    members = texts.select("whole", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    first = F.min(F.struct(*ROW_KEY)).alias("first")
+    texts = rows.groupBy("whole").agg(first, F.min("size").alias("size"), F.min("buckets").alias("buckets"))
+    texts = stage(texts, "different-texts")
+    members = texts.select("whole", "size", F.explode("buckets").alias("bucket"))
+    leader = F.min(F.struct(F.xxhash64("whole").alias("hash"), "whole"))["whole"].alias("leader")
+    shared = members.groupBy("bucket").agg(leader, F.count("*").alias("n")).where("n > 1").withColumn("large", F.col("n") > FEW)
     members = stage(join_by_key(members, stage(shared, "shared-buckets"), ["bucket"], "n"), "bucket-members")
     involved = members.select("whole").distinct().join(texts, "whole").select("whole", "first.*")
     contents = stage(involved.join(keyed, ROW_KEY).dropDuplicates(["whole"]).select("whole", "text"), "candidate-texts")
+
+    few, large = members.where("NOT large").select("bucket", "whole"), members.where("large")
+    small = few.join(few.withColumnRenamed("whole", "leader"), "bucket").where("whole < leader")
+    pairs = large.where("whole != leader").select("whole", "leader").union(small.select("whole", "leader")).distinct()
     leader_texts = contents.select(F.col("whole").alias("leader"), F.col("text").alias("leader_text"))
     # Comparing is much work for little data, so it is spread by hand over all cores.
     tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
-    groups = None
-    members = members.withColumn("own", F.col("whole"))
-    while True:
-        # The hash chooses leaders; they never come back under one they have led.
-        leader = F.min(F.struct(F.xxhash64("whole").alias("hash"), "whole"))["whole"].alias("leader")
-        owners = [F.min("own").alias("a"), F.max("own").alias("b"), F.count("*").alias("n")]
-        several = stage(members.groupBy("bucket").agg(leader, *owners).where("a < b").drop("a", "b"), "open-buckets")
-        if several.isEmpty():
-            break
-        large = join_by_key(members, several.where(F.col("n") > FEW), ["bucket"], "n").where("whole != leader")
-        few = members.join(several.where(F.col("n") <= FEW).select("bucket"), "bucket")
-        others = few.select("bucket", F.col("whole").alias("leader"), F.col("own").alias("other"))
-        small = few.join(others, "bucket").where("whole < leader AND own != other")
-        both = large.select("whole", "leader", F.lit(True).alias("leads")).union(small.select("whole", "leader", F.lit(False)))
-        pairs = both.groupBy("whole", "leader").agg(F.max("leads").alias("leads"))
-        met = stage(
-            pairs.join(contents, "whole").join(leader_texts, "leader").repartition(tasks).mapInArrow(
-                _meet, "whole bigint, leader bigint, near boolean, buckets array<bigint>"
-            ),
-            "met-leaders",
-        )
-        groups = _regrouped(groups, met.where("near").select("whole", "leader"))
-        again = met.where("buckets IS NOT NULL").join(groups, "whole", "left").withColumn("own", F.coalesce("label", "whole"))
-        members = stage(again.select("whole", "own", F.explode("buckets").alias("bucket")), "bucket-members")
-    if groups is None:
-        grouped = rows.withColumn("own", F.col("whole"))
-    else:
-        grouped = rows.join(groups, "whole", "left").withColumn("own", F.coalesce("label", "whole"))
+    both = pairs.join(contents, "whole").join(leader_texts, "leader").repartition(tasks)
+    near = stage(both.mapInArrow(_near, "whole bigint, leader bigint"), "near-pairs")
+    groups = connected(near.toDF("a", "b")).toDF("whole", "label")
+    own = F.coalesce("label", "whole").alias("own")
+    grouped = stage(large.join(groups, "whole", "left").select("bucket", "whole", "size", own), "large-buckets")
+    later = connected(stage(_compared_in_blocks(grouped, contents), "joined-groups")).toDF("own", "later")
+    grouped = rows.join(groups, "whole", "left").select(*ROW_KEY, own).join(later, "own", "left")
+    grouped = grouped.withColumn("own", F.coalesce("later", "own"))
     each = grouped.groupBy(*ROW_KEY).agg(F.min("own").alias("own"), F.count("*").alias("copies"))
     each = stage(each, "document-groups")
     firsts = stage(each.groupBy("own").agg(F.min(F.struct(*ROW_KEY)).alias("first")), "group-firsts")

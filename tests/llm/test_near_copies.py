@@ -74,6 +74,24 @@ def test_made_up_groups(spark):
     assert found_groups(spark, texts) == groups_by_hand(texts)
 
 
+def test_loosely_alike_texts_take_no_further_rounds(spark):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(5))
+    family = [[word() for _ in range(150)]]
+    while len(family) < 400:  # each is one of the first hundred with a stretch of other words
+        words = list(draw.choice(family[:100]))
+        at, size = draw.randrange(120), draw.randrange(5, 30)
+        family.append(words[:at] + [word() for _ in range(size)] + words[at + size :])
+    texts = [" ".join(words) for words in family]
+    jobs = []
+    for some in (texts[:40], texts):
+        spark.sparkContext.setJobGroup(f"family of {len(some)}", "near copies")
+        assert found_groups(spark, some) == groups_by_hand(some)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"family of {len(some)}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] < 1.5 * jobs[0], jobs
+
+
 def test_whole_documents(spark, sf01):
     texts = [r["text"] for r in spark.read.parquet(f"{sf01}/documents.parquet").orderBy("doc_id").limit(400).collect()]
     assert found_groups(spark, texts) == groups_by_hand(texts)
