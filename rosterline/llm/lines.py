@@ -8,7 +8,7 @@ that spreads too far only the first occurrence stays.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -47,15 +47,20 @@ def shared_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     )
 
 
-@F.pandas_udf(StringType())
-def without_lines(text: pd.Series, places: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def without_lines(text: pa.Array, places: pa.Array) -> pa.Array:
     """Each text without the lines at its places; NULL without places."""
 
     def cut(text, places):
         gone = set(places)
         return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
 
-    return pd.Series([None if p is None else cut(t, p) for t, p in zip(text, places, strict=True)], dtype=object)
+    rows = zip(text.to_pylist(), places.to_pylist(), strict=True)
+    return pa.array([None if p is None else cut(t, p) for t, p in rows], pa.string())
+
+
+# Spark repeats a deterministic function in filters on its result, each time in workers of its own.
+without_lines = without_lines.asNondeterministic()
 
 
 def remove_shared_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:

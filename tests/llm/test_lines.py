@@ -34,6 +34,11 @@ def test_many_sites_are_told_from_few(spark):
     assert dict(map(tuple, found)) == {0: 59 + 3, 1: 59 + 60 + 399}
 
 
+def test_a_filter_on_the_texts_does_not_cut_them_again(spark, sf001):
+    found = remove_shared_lines(spark.read.parquet(f"{sf001}/documents.parquet")).where("text != ''").selectExpr("length(text)")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("EvalPython") == 1
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     found = remove_shared_lines(odd_docs, 2)
     assert found.count() == odd_docs.count()
